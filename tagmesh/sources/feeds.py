@@ -67,26 +67,32 @@ def trending_records(feed_records: DataFrame) -> DataFrame:
     )
 
 
-def encode_ranked_pairs(ranked: DataFrame) -> DataFrame:
-    """JSON value per ranked pair: window_start (ISO UTC), tag_a, tag_b, n, rank."""
-    value = F.to_json(F.struct(
+def ranked_pair_json():
+    """JSON of a ranked pair: window_start (ISO UTC), tag_a, tag_b, n, rank."""
+    return F.to_json(F.struct(
         iso_utc(F.col("window_start")).alias("window_start"), "tag_a", "tag_b",
         F.col("n").cast("bigint").alias("n"), F.col("rank").cast("bigint").alias("rank"),
     ))
-    return ranked.select("window_start", "tag_a", "tag_b", value.alias("value"))
 
 
-def encode_volume(volume: DataFrame) -> DataFrame:
-    """JSON value per window: window_start (ISO UTC) and n_messages."""
-    value = F.to_json(F.struct(
-        iso_utc(F.col("window_start")).alias("window_start"), F.col("n_messages").cast("bigint").alias("n_messages")
+def volume_json():
+    """JSON of a window's message count: window_start (ISO UTC), n_messages."""
+    return F.to_json(F.struct(
+        iso_utc(F.col("window_start")).alias("window_start"),
+        F.col("n_messages").cast("bigint").alias("n_messages"),
     ))
-    return volume.select("window_start", value.alias("value"))
+
+
+def message_json():
+    """JSON of a tag message: hashtags (in order, repeats kept), post_id, ts."""
+    return F.to_json(F.struct(F.col("tags").alias("hashtags"), "post_id", iso_utc(F.col("ts")).alias("ts")))
+
+
+def encode_ranked_pairs(ranked: DataFrame) -> DataFrame:
+    """``(window_start, tag_a, tag_b, value)`` with the pair's JSON record."""
+    return ranked.select("window_start", "tag_a", "tag_b", ranked_pair_json().alias("value"))
 
 
 def encode_messages(messages: DataFrame) -> DataFrame:
-    """Message-feed records: UTF-8 JSON ``{"hashtags": [...], "post_id": .., "ts": ..}``."""
-    value = F.to_json(F.struct(
-        F.col("tags").alias("hashtags"), "post_id", iso_utc(F.col("ts")).alias("ts")
-    ))
-    return messages.select("post_id", F.encode(value, "UTF-8").alias("value"))
+    """Message-feed records ``(post_id, value)``, value as UTF-8 JSON bytes."""
+    return messages.select("post_id", F.encode(message_json(), "UTF-8").alias("value"))
