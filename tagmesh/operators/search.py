@@ -16,7 +16,9 @@ from tagmesh.functions.timecols import days_between, parse_bound_py, utc_day
 from tagmesh.operators.history import current_rows
 from tagmesh.operators.ranking import global_top, rank_within, top_within
 
-PARTNER_ORDER = [F.col("n").desc(), F.col("tag").asc()]
+def partner_order() -> list[Column]:
+    """Largest total first, then tag ascending."""
+    return [F.col("n").desc(), F.col("tag").asc()]
 
 
 def in_range(history: DataFrame, start=None, end=None) -> DataFrame:
@@ -42,12 +44,12 @@ def in_range(history: DataFrame, start=None, end=None) -> DataFrame:
 
 def rank_partners(partners: DataFrame) -> DataFrame:
     """Number partners by total descending, then tag ascending."""
-    return rank_within(partners, [], PARTNER_ORDER)
+    return rank_within(partners, [], partner_order())
 
 
 def _ranked_partners(rows: DataFrame, partner: Column) -> DataFrame:
     totals = rows.groupBy(partner.alias("tag")).agg(F.sum("n").cast("bigint").alias("n"))
-    return rank_within(totals, [], PARTNER_ORDER)
+    return rank_within(totals, [], partner_order())
 
 
 def search_partners(history: DataFrame, tag: str, start, end) -> DataFrame:

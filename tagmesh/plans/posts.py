@@ -123,3 +123,39 @@ def backfill_pair_history(spark, data_dir, window="1 second",
     counts = pairs.pair_counts(messages(spark, data_dir), window)
     store.upsert(counts, written_at)
     return store.raw().where(F.col("written_at") == F.lit(written_at).cast("timestamp"))
+
+
+# Reference SQL (DuckDB) stating what the message and pair queries return,
+# written independently of the Spark plan: pairs come from a self-join on
+# the message instead of array functions.  Used by the test suite.
+TWEET_MESSAGES_SQL = r"""
+WITH src AS (
+  SELECT post_id, ts, entities.hashtags AS h FROM tweets
+  WHERE entities IS NOT NULL AND entities.hashtags IS NOT NULL
+    AND len(list_filter(entities.hashtags, lambda e: e.text IS NULL)) = 0
+)
+SELECT post_id, ts,
+       list_transform(list_filter(h, lambda e: regexp_full_match(e.text, '[A-Za-z0-9_-]*\n?')),
+                      lambda e: lower(e.text)) AS tags
+FROM src
+WHERE len(list_filter(h, lambda e: regexp_full_match(e.text, '[A-Za-z0-9_-]*\n?'))) > 0
+"""
+
+MESSAGE_VOLUME_SQL = r"""
+WITH m AS (""" + TWEET_MESSAGES_SQL + r""")
+SELECT to_timestamp((epoch_us(ts) - (epoch_us(ts) % 1000000)) // 1000000) AS window_start,
+       count(*) AS n_messages
+FROM m WHERE ts IS NOT NULL GROUP BY 1
+"""
+
+PAIR_COUNTS_SQL = r"""
+WITH m AS (""" + TWEET_MESSAGES_SQL + r"""),
+s AS (SELECT row_number() OVER () AS mid,
+             to_timestamp((epoch_us(ts) - (epoch_us(ts) % 1000000)) // 1000000) AS window_start,
+             list_distinct(tags) AS tags
+      FROM m WHERE ts IS NOT NULL),
+u AS (SELECT mid, window_start, unnest(tags) AS tag FROM s)
+SELECT a.window_start, a.tag AS tag_a, b.tag AS tag_b, count(*) AS n
+FROM u a JOIN u b ON a.mid = b.mid AND a.tag < b.tag
+GROUP BY 1, 2, 3
+"""

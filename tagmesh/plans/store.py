@@ -149,3 +149,53 @@ def tag_components(spark, data_dir, start=RANGE_START, end=RANGE_END, min_count=
     edges = cur.groupBy("tag_a", "tag_b").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     comps = components_with_stats(edges)
     return comps.select("tag", "component", "size", "weight")
+
+
+def tag_embeddings(spark, data_dir, rank=16):
+    """A learned vector per tag; tags used together lie close together."""
+    from tagmesh.operators.embeddings import learn_tag_vectors
+
+    return learn_tag_vectors(current(spark, data_dir), rank=rank)
+
+
+# Reference SQL (DuckDB) for the history reads and searches with the default
+# parameters above; versions are resolved with a window function instead of
+# the packed max() of the Spark plan.  Used by the test suite.
+CURRENT_HISTORY_SQL = r"""
+SELECT window_start, tag_a, tag_b, n, written_at FROM pair_history
+QUALIFY row_number() OVER (PARTITION BY window_start, tag_a, tag_b ORDER BY written_at DESC, n DESC) = 1
+"""
+
+SCAN_HISTORY_SQL = r"""
+SELECT window_start, tag_a, tag_b, n, written_at, CAST(timezone('UTC', window_start) AS DATE) AS day
+FROM (""" + CURRENT_HISTORY_SQL + r""")
+"""
+
+RANK_PAIRS_SQL = r"""
+SELECT window_start, tag_a, tag_b, n,
+       row_number() OVER (PARTITION BY window_start ORDER BY n DESC, tag_a, tag_b) AS rank
+FROM (""" + CURRENT_HISTORY_SQL + r""")
+"""
+
+SEARCH_PARTNERS_SQL = r"""
+SELECT tag_b AS tag, CAST(sum(n) AS BIGINT) AS n,
+       row_number() OVER (ORDER BY sum(n) DESC, tag_b) AS rank
+FROM (""" + CURRENT_HISTORY_SQL + r""")
+WHERE tag_a = 'meraipa'
+  AND window_start BETWEEN TIMESTAMPTZ '2024-11-01 00:00:00+00' AND TIMESTAMPTZ '2025-04-01 00:00:00+00'
+GROUP BY tag_b
+"""
+
+COOCCURRING_TAGS_SQL = r"""
+SELECT tag, CAST(sum(n) AS BIGINT) AS n, row_number() OVER (ORDER BY sum(n) DESC, tag) AS rank
+FROM (SELECT CASE WHEN tag_a = 'meraipa' THEN tag_b ELSE tag_a END AS tag, n
+      FROM (""" + CURRENT_HISTORY_SQL + r""")
+      WHERE (tag_a = 'meraipa' OR tag_b = 'meraipa')
+        AND window_start BETWEEN TIMESTAMPTZ '2024-11-01 00:00:00+00' AND TIMESTAMPTZ '2025-04-01 00:00:00+00')
+GROUP BY tag
+"""
+
+EXPIRE_HISTORY_SQL = r"""
+SELECT * FROM (""" + CURRENT_HISTORY_SQL + r""")
+WHERE TIMESTAMPTZ '2025-03-01 00:00:00+00' < written_at + INTERVAL 7776000 SECOND
+"""
