@@ -21,8 +21,12 @@ def is_valid_tag(text: Column) -> Column:
 
 
 def hashtag_texts(hashtags: Column) -> Column:
-    """``entities.hashtags[].text`` as an array of strings, order kept."""
-    return F.transform(hashtags, lambda h: h["text"])
+    """``entities.hashtags[].text`` as an array of strings, order kept.
+
+    A plain field extraction (not a lambda), so the scan reads only the
+    ``text`` leaf of the nested column.
+    """
+    return hashtags["text"]
 
 
 def valid_lower_tags(texts: Column) -> Column:

@@ -17,7 +17,10 @@ from tagmesh.functions.timecols import window_start
 def explode_pairs(messages: DataFrame, keep=("post_id", "ts")) -> DataFrame:
     """One row per unordered pair of distinct tags per message (``tag_a < tag_b``)."""
     keep = list(keep)
-    return messages.select(*keep, F.inline(tag_pairs(tag_set(F.col("tags")))))
+    # The tag set is projected once and referenced by name, so the pairing
+    # lambdas do not each recompute the sort.
+    sets = messages.select(*keep, tag_set(F.col("tags")).alias("__set"))
+    return sets.select(*keep, F.inline(tag_pairs(F.col("__set"))))
 
 
 def pair_counts(messages: DataFrame, window="1 second", time_col: str = "ts") -> DataFrame:

@@ -75,7 +75,7 @@ def arrival_pair_counts(spark, data_dir, window="1 second"):
     """Pair counts placed by arrival time, as the live job sees them."""
     tw = tweets(spark, data_dir)
     m = msg.messages_from_raw_tags(
-        tw.select("post_id", "arrived_at", F.transform("entities.hashtags", lambda h: h["text"]).alias("raw_tags"))
+        tw.select("post_id", "arrived_at", F.col("entities.hashtags.text").alias("raw_tags"))
     )
     return pairs.pair_counts(m, window, time_col="arrived_at")
 
