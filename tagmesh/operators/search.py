@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tagmesh.functions.tags import normalise_search_tag_py
 from tagmesh.functions.timecols import days_between, parse_bound_py, utc_day
 from tagmesh.operators.history import current_rows
-from tagmesh.operators.ranking import global_top, rank_within, top_within
+from tagmesh.operators.ranking import global_position, global_top, top_within
 
 def partner_order() -> list[Column]:
     """Largest total first, then tag ascending."""
@@ -44,12 +44,12 @@ def in_range(history: DataFrame, start=None, end=None) -> DataFrame:
 
 def rank_partners(partners: DataFrame) -> DataFrame:
     """Number partners by total descending, then tag ascending."""
-    return rank_within(partners, [], partner_order())
+    return global_position(partners, partner_order(), "rank")
 
 
 def _ranked_partners(rows: DataFrame, partner: Column) -> DataFrame:
     totals = rows.groupBy(partner.alias("tag")).agg(F.sum("n").cast("bigint").alias("n"))
-    return rank_within(totals, [], partner_order())
+    return global_position(totals, partner_order(), "rank")
 
 
 def search_partners(history: DataFrame, tag: str, start, end) -> DataFrame:
@@ -73,7 +73,7 @@ def pair_timeline(history: DataFrame, x: str, y: str, start=None, end=None) -> D
     a, b = sorted([x.lower(), y.lower()])
     rows = in_range(history.where((F.col("tag_a") == a) & (F.col("tag_b") == b) & F.lit(a != b)), start, end)
     cur = current_rows(rows)
-    return rank_within(cur.select("window_start", "n"), [], [F.col("window_start").desc()], "position")
+    return global_position(cur.select("window_start", "n"), [F.col("window_start").desc()], "position")
 
 
 def history_in_range(history: DataFrame, start: str, end: str) -> DataFrame:

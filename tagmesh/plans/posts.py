@@ -12,7 +12,7 @@ from tagmesh.functions.timecols import parse_bound_py
 from tagmesh.operators import messages as msg
 from tagmesh.operators import pairs, sketches
 from tagmesh.operators.history import HistoryStore, with_write_stamp
-from tagmesh.operators.ranking import rank_within
+from tagmesh.operators.ranking import global_position
 from tagmesh.sources.feeds import encode_messages
 from tagmesh.sources.tables import fresh_dir, read_table
 
@@ -97,7 +97,7 @@ def cooccurring_tags_from_posts(spark, data_dir, tag="meraipa",
     sets = m.select(tag_set(F.col("tags")).alias("tags")).where(F.array_contains("tags", t))
     partners = sets.select(F.explode(F.array_remove("tags", t)).alias("tag"))
     totals = partners.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
-    return rank_within(totals, [], [F.col("n").desc(), F.col("tag").asc()])
+    return global_position(totals, [F.col("n").desc(), F.col("tag").asc()], "rank")
 
 
 def approx_distinct_tags(spark, data_dir):
