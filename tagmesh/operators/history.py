@@ -107,11 +107,17 @@ def with_write_stamp(counts: DataFrame, written_at) -> DataFrame:
 
 
 class HistoryStore:
-    """A pair-history table: day-partitioned Parquet files under ``path``."""
+    """A pair-history table: day-partitioned Parquet files under ``path``.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``base`` optionally names an existing history table that is only read:
+    the store is then the base plus everything appended under ``path``, so
+    merging into an existing history never copies or rewrites it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, base: DataFrame | None = None):
         self.spark = spark
         self.path = path
+        self.base = base
 
     def create_if_absent(self) -> "HistoryStore":
         """Create the (empty) table if the folder holds none yet."""
@@ -136,7 +142,10 @@ class HistoryStore:
 
     def raw(self) -> DataFrame:
         """All stored versions."""
-        return self.spark.read.schema(HISTORY_DDL).parquet(self.path)
+        appended = self.spark.read.schema(HISTORY_DDL).parquet(self.path)
+        if self.base is None:
+            return appended
+        return self.base.select(*HISTORY_COLUMNS).unionByName(appended.select(*HISTORY_COLUMNS))
 
     def current(self) -> DataFrame:
         """Current rows, as :func:`scan_history`."""

@@ -125,6 +125,19 @@ def backfill_pair_history(spark, data_dir, window="1 second",
     return store.raw().where(F.col("written_at") == F.lit(written_at).cast("timestamp"))
 
 
+def upsert_history(spark, data_dir, window="1 second",
+                   written_at="2025-06-01T00:00:00Z", store_path: str | None = None):
+    """Merge fresh pair counts from tweets into the stored history; return its current state.
+
+    The stored table is read only; new rows are appended as new day
+    partitions under ``store_path`` and win over older versions of a key.
+    """
+    base = read_table(spark, data_dir, "pair_history")
+    store = HistoryStore(spark, store_path or fresh_dir(spark, "pair_history_merge"), base).create_if_absent()
+    store.upsert(pairs.pair_counts(messages(spark, data_dir), window), written_at)
+    return store.current()
+
+
 # Reference SQL (DuckDB) stating what the message and pair queries return,
 # written independently of the Spark plan: pairs come from a self-join on
 # the message instead of array functions.  Used by the test suite.

@@ -87,3 +87,17 @@ def test_rollup_sums_finer_windows(spark):
     assert rows(hist.rollup_history(h, "1 hour").select("window_start", "n", "n_windows")) == [
         (dt.datetime(2024, 1, 1, 0), 6, 3), (dt.datetime(2024, 1, 1, 5), 10, 1)]
     assert rows(hist.rollup_history(h, "1 day").select("n", "n_windows")) == [(16, 4)]
+
+
+def test_upsert_into_read_only_base(spark, scratch):
+    w = utc(2024, 1, 1)
+    base = _hist(spark, [
+        (w, "a", "b", 2, utc(2024, 1, 1, 1), dt.date(2024, 1, 1)),
+        (utc(2024, 1, 3), "c", "d", 5, utc(2024, 1, 3, 1), dt.date(2024, 1, 3)),
+    ])
+    store = hist.HistoryStore(spark, scratch + "/delta", base).create_if_absent()
+    new = spark.createDataFrame([(w, "a", "b", 7)], "window_start timestamp, tag_a string, tag_b string, n bigint")
+    store.upsert(new, utc(2024, 2, 1))
+    store.upsert(new, utc(2024, 2, 1))
+    assert rows(store.current().select("tag_a", "n")) == [("a", 7), ("c", 5)]
+    assert rows(base.select("n")) == [(2,), (5,)]
