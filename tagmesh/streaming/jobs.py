@@ -19,7 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagmesh.functions.tags import tag_pairs, tag_set
 from tagmesh.functions.timecols import duration_seconds, utc_day, window_start
-from tagmesh.operators.history import HistoryStore
+from tagmesh.operators.components import components_with_stats
+from tagmesh.operators.history import HistoryStore, scan_history
 from tagmesh.operators.ranking import pair_order, rank_pairs, top_within
 from tagmesh.sources.archive import archive_messages, parse_lines
 from tagmesh.sources.feeds import (
@@ -67,43 +68,111 @@ def quarantine_records(decoded: DataFrame, folder: str, checkpoint: str, availab
 
 class CooccurrenceJob:
     """The live job: per one-second arrival window, count messages and pairs,
-    rank pairs, publish the volume, pair-count and trending feeds and append
-    the counts to the pair history.
-
-    Layout under ``out``: ``history/`` (day-partitioned), ``feeds/<topic>/``,
-    ``quarantine/`` and ``checkpoints/``.
+    rank pairs, publish the volume, pair-count and trending feeds (and, if
+    asked, trending clusters) and append the counts to the pair history.
+
+    Counts reach the history as soon as a micro-batch changes them (each
+    write is a new version of the key).  Feeds carry each window once,
+    complete: a window is published in the batch whose watermark (largest
+    window seen minus ``delay``) passes its end.  The largest window of each
+    batch is kept in a small progress table so a restart recomputes the
+    same watermark.
+
+    Layout under ``out``: ``history/`` (day-partitioned), ``volume/``,
+    ``progress/``, ``feeds/<topic>/``, ``quarantine/`` and ``checkpoints/``.
     """
 
+    CLUSTERS_TOPIC = "trending_clusters"
+
     def __init__(self, spark: SparkSession, out: str, sink=None, window="1 second",
-                 delay="10 seconds", k: int = 5):
+                 delay="10 seconds", k: int = 5, clusters: bool = False, min_count: int = 1):
         self.spark = spark
         self.out = out
         self.sink = sink or os.path.join(out, "feeds")
         self.window = window
+        self.window_us = duration_seconds(window) * 1_000_000
         self.delay = delay
+        self.delay_us = duration_seconds(delay) * 1_000_000
         self.k = k
+        self.clusters = clusters
+        self.min_count = min_count
         self.store = HistoryStore(spark, os.path.join(out, "history"))
+        self.volumes = VersionedCounts(spark, os.path.join(out, "volume"), ["window_start"], value="n_messages")
+
+    # Watermark bookkeeping -------------------------------------------------
+
+    def _progress_path(self) -> str:
+        return os.path.join(self.out, "progress")
+
+    def _watermarks(self, batch_id: int, newest_us):
+        """Watermarks before and after ``batch_id`` (None until data is seen)."""
+        if newest_us is not None:
+            self.spark.createDataFrame([(batch_id, newest_us)], "batch bigint, newest_us bigint").write.mode(
+                "overwrite").parquet(os.path.join(self._progress_path(), f"b={batch_id}"))
+        try:
+            progress = self.spark.read.parquet(self._progress_path())
+        except Exception:  # nothing seen yet
+            return None, None
+        row = progress.agg(
+            F.max(F.when(F.col("batch") < batch_id, F.col("newest_us"))).alias("before"),
+            F.max(F.when(F.col("batch") <= batch_id, F.col("newest_us"))).alias("after"),
+        ).first()
+        shift = lambda v: None if v is None else v - self.delay_us
+        return shift(row.before), shift(row.after)
+
+    def final_watermark_us(self):
+        return self._watermarks(2**62, None)[1]
+
+    # Per-batch work --------------------------------------------------------
+
+    def _closed(self, df: DataFrame, lo_us, hi_us) -> DataFrame:
+        """Rows of windows whose end lies in ``(lo_us, hi_us]``."""
+        end = F.unix_micros("window_start") + F.lit(self.window_us)
+        cond = end <= F.lit(hi_us)
+        if lo_us is not None:
+            cond = cond & (end > F.lit(lo_us))
+        return df.where(cond)
+
+    def _day_range(self, lo_us, hi_us):
+        """Days that can hold windows ending in ``(lo_us, hi_us]`` (for partition pruning)."""
+        day_us = 86_400_000_000
+        hi_day = F.date_from_unix_date(F.lit(hi_us // day_us).cast("int"))
+        if lo_us is None:
+            return F.col("day") <= hi_day
+        lo_day = F.date_from_unix_date(F.lit((lo_us - self.window_us) // day_us).cast("int"))
+        return F.col("day").between(lo_day, hi_day)
+
+    def _publish_closed(self, lo_us, hi_us, batch_id: int) -> None:
+        volume = self._closed(self.volumes.current(), lo_us, hi_us)
+        publish(volume.withColumn("value", volume_json()), self.sink, VOLUME_TOPIC, batch_id)
+        rows = self._closed(self.store.raw().where(self._day_range(lo_us, hi_us)), lo_us, hi_us)
+        ranked = rank_pairs(scan_history(rows).select("window_start", "tag_a", "tag_b", "n"))
+        ranked = ranked.persist()
+        try:
+            publish(ranked.withColumn("value", ranked_pair_json()), self.sink, PAIRS_TOPIC, batch_id)
+            top = ranked.where(F.col("rank") <= self.k)
+            publish(top.withColumn("value", ranked_pair_json()), self.sink, TRENDING_TOPIC, batch_id)
+            if self.clusters:
+                groups = trending_clusters(top.where(F.col("n") >= self.min_count))
+                publish(groups.withColumn("value", F.to_json(F.struct("*"))), self.sink, self.CLUSTERS_TOPIC, batch_id)
+        finally:
+            ranked.unpersist()
 
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             written_at = dt.datetime.now(dt.timezone.utc)
-            volume = batch.where(F.col("tag_a").isNull()).select("window_start", F.col("n").alias("n_messages"))
-            publish(volume.withColumn("value", volume_json()), self.sink, VOLUME_TOPIC, batch_id)
-            pairs = batch.where(F.col("tag_a").isNotNull())
-            if pairs.isEmpty():
-                return  # a window without pairs stores and ranks nothing
-            self.store.upsert(pairs, written_at)
-            touched = pairs.select("window_start").distinct()
-            days = [r[0] for r in touched.select(utc_day(F.col("window_start"))).distinct().collect()]
-            current = self.store.current().where(F.col("day").isin(days)).join(touched, "window_start", "left_semi")
-            ranked = rank_pairs(current.select("window_start", "tag_a", "tag_b", "n")).persist()
-            try:
-                publish(ranked.withColumn("value", ranked_pair_json()), self.sink, PAIRS_TOPIC, batch_id)
-                top = ranked.where(F.col("rank") <= self.k)
-                publish(top.withColumn("value", ranked_pair_json()), self.sink, TRENDING_TOPIC, batch_id)
-            finally:
-                ranked.unpersist()
+            stats = batch.agg(
+                F.max(F.unix_micros("window_start")).alias("newest_us"),
+                F.count_if(F.col("tag_a").isNotNull()).alias("pair_rows"),
+            ).first()
+            self.volumes.write_batch(
+                batch.where(F.col("tag_a").isNull()).select("window_start", F.col("n").alias("n_messages")), batch_id)
+            if stats.pair_rows:  # a window without pairs stores nothing
+                self.store.upsert(batch.where(F.col("tag_a").isNotNull()), written_at)
+            before, after = self._watermarks(batch_id, stats.newest_us)
+            if after is not None and (before is None or after > before):
+                self._publish_closed(before, after, batch_id)
         finally:
             batch.unpersist()
 
@@ -125,36 +194,66 @@ class CooccurrenceJob:
                   available_now, os.path.join(ckpt, "counts"))
         return [q1, q2]
 
-    # Final views ---------------------------------------------------------
+    # Final views -----------------------------------------------------------
 
     def pair_ranks(self) -> DataFrame:
         """Current pair counts of every window, ranked."""
-        cur = self.store.current().select("window_start", "tag_a", "tag_b", "n")
-        return rank_pairs(cur)
+        return rank_pairs(self.store.current().select("window_start", "tag_a", "tag_b", "n"))
 
     def history(self) -> DataFrame:
         return self.store.current()
 
     def volume(self) -> DataFrame:
-        """Latest published message count per window."""
-        v = read_published(self.spark, self.sink, VOLUME_TOPIC)
-        return v.groupBy("window_start").agg(F.max_by("n_messages", "batch_id").alias("n_messages"))
+        """Messages per window, latest count of every window seen."""
+        return self.volumes.current()
+
+    def _open(self, df: DataFrame) -> DataFrame:
+        wm = self.final_watermark_us()
+        if wm is None:
+            return df
+        return df.where(F.unix_micros("window_start") + F.lit(self.window_us) > F.lit(wm))
+
+    def published(self, topic: str) -> DataFrame:
+        try:
+            return read_published(self.spark, self.sink, topic)
+        except Exception:  # nothing published yet
+            return None
 
     def trending(self) -> DataFrame:
-        """Per window, the trending rows of its latest publication."""
-        t = read_published(self.spark, self.sink, TRENDING_TOPIC)
-        last = t.groupBy("window_start").agg(F.max("batch_id").alias("batch_id"))
-        return t.join(last, ["window_start", "batch_id"]).select("window_start", "rank", "tag_a", "tag_b", "n")
+        """Published trending rows of closed windows, plus the still-open windows ranked now."""
+        cols = ["window_start", "rank", "tag_a", "tag_b", "n"]
+        open_top = self._open(self.pair_ranks()).where(F.col("rank") <= self.k).select(*cols)
+        done = self.published(TRENDING_TOPIC)
+        return open_top if done is None else done.select(*cols).unionByName(open_top)
+
+    def trending_clusters(self) -> DataFrame:
+        """Published clusters of closed windows, plus those of the still-open windows."""
+        cols = ["window_start", "tag", "cluster_id", "cluster_size", "cluster_weight"]
+        open_top = self._open(self.pair_ranks()).where((F.col("rank") <= self.k) & (F.col("n") >= self.min_count))
+        now = trending_clusters(open_top).select(*cols)
+        done = self.published(self.CLUSTERS_TOPIC)
+        return now if done is None else done.select(*cols).unionByName(now)
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.out, "quarantine"))
 
 
+def trending_clusters(top: DataFrame) -> DataFrame:
+    """Connected groups of each window's trending edges."""
+    comps = components_with_stats(top.select("window_start", "tag_a", "tag_b", "n"), group=["window_start"])
+    return comps.select("window_start", "tag", F.col("component").alias("cluster_id"),
+                        F.col("size").alias("cluster_size"), F.col("weight").alias("cluster_weight"))
+
+
 class VersionedCounts:
-    """Window pair counts kept as versions ``(…, n, batch_id)``; readers keep the latest."""
+    """Window counts kept as versions ``(key…, value, batch_id)``; readers keep the latest.
+
+    Each micro-batch writes its own folder (overwritten if the batch is
+    replayed), so versions are exactly once.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str]):
-        self.spark, self.path, self.key = spark, path, key
+    def __init__(self, spark: SparkSession, path: str, key: list[str], value: str = "n"):
+        self.spark, self.path, self.key, self.value = spark, path, key, value
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
@@ -162,7 +261,7 @@ class VersionedCounts:
 
     def current(self) -> DataFrame:
         raw = self.spark.read.parquet(self.path)
-        return raw.groupBy(*self.key).agg(F.max_by("n", "batch_id").alias("n"))
+        return raw.groupBy(*self.key).agg(F.max_by(self.value, "batch_id").alias(self.value))
 
 
 def _event_messages(records: DataFrame) -> DataFrame:

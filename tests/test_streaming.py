@@ -45,10 +45,10 @@ def test_cooccurrence_job_restart_equals_batch(spark, scratch):
     batches = [_records(i * 40, 40) for i in range(4)]
     _land(spark, landing, "f0", batches[0])
     _land(spark, landing, "f1", batches[1])
-    jobs.CooccurrenceJob(spark, out).start(_stream(spark, landing))
+    jobs.CooccurrenceJob(spark, out, clusters=True).start(_stream(spark, landing))
     _land(spark, landing, "f2", batches[2])
     _land(spark, landing, "f3", batches[3])
-    job = jobs.CooccurrenceJob(spark, out)
+    job = jobs.CooccurrenceJob(spark, out, clusters=True)
     job.start(_stream(spark, landing))  # resumes from the checkpoint
 
     every = spark.createDataFrame([r for b in batches for r in b], RECORD_DDL)
@@ -58,8 +58,15 @@ def test_cooccurrence_job_restart_equals_batch(spark, scratch):
     assert rows(got) == rows(want)
     vol = ok.groupBy(F.timestamp_seconds(F.floor(F.unix_seconds("timestamp"))).alias("w")).count()
     assert rows(job.volume()) == rows(vol)
-    assert job.trending().where(F.col("rank") > 5).count() == 0
+    ranked = job.pair_ranks()
+    want_top = ranked.where("rank <= 5").select("window_start", "rank", "tag_a", "tag_b", "n")
+    assert rows(job.trending()) == rows(want_top)
+    published = job.published("trending_tags_pair")
+    assert published.count() == published.select("window_start", "rank").distinct().count()  # each once
     assert job.quarantine().count() == decode_records(every).where("not ok").count()
+    clusters = job.trending_clusters()
+    want_clusters = jobs.trending_clusters(want_top)
+    assert rows(clusters) == rows(want_clusters)
 
 
 def test_event_time_counts_equal_batch(spark, scratch):
