@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagmesh.sources.tables import shared_dir
+from tagmesh.sources.tables import materialize
 
 
 def pair_order() -> list[Column]:
@@ -62,10 +62,9 @@ def global_position(df: DataFrame, order: list[Column], name: str = "position")
     sorted_df = df.orderBy(*order).withColumn("__pid", F.spark_partition_id()).withColumn(
         "__mid", F.monotonically_increasing_id()
     )
-    # Cut the lineage so the partition ids and row ids are fixed before they
-    # are counted and joined; the checkpoint lands in the shared folder.
-    shared_dir(df.sparkSession)
-    sorted_df = sorted_df.checkpoint()
+    # Write the numbered rows once so the partition ids and row ids are fixed
+    # before they are counted and joined.
+    sorted_df = materialize(sorted_df, "positions")
     sizes = sorted_df.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"), F.min("__mid").alias("__first"))
     offsets = sizes.withColumn(
         "__off",
