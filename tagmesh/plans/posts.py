@@ -172,3 +172,7 @@ SELECT a.window_start, a.tag AS tag_a, b.tag AS tag_b, count(*) AS n
 FROM u a JOIN u b ON a.mid = b.mid AND a.tag < b.tag
 GROUP BY 1, 2, 3
 """
+
+DISTINCT_PAIR_COUNT_SQL = r"""
+SELECT window_start, count(*) AS n_pairs FROM (""" + PAIR_COUNTS_SQL + r""") GROUP BY window_start
+"""

@@ -199,3 +199,25 @@ EXPIRE_HISTORY_SQL = r"""
 SELECT * FROM (""" + CURRENT_HISTORY_SQL + r""")
 WHERE TIMESTAMPTZ '2025-03-01 00:00:00+00' < written_at + INTERVAL 7776000 SECOND
 """
+
+TRENDING_PAIRS_SQL = r"""
+SELECT * FROM (""" + RANK_PAIRS_SQL + r""") WHERE rank <= 5
+"""
+
+PARTNER_TOTALS_SQL = r"""
+SELECT tag_a, tag_b, CAST(sum(n) AS BIGINT) AS n, count(*) AS n_windows
+FROM (""" + CURRENT_HISTORY_SQL + r""") GROUP BY tag_a, tag_b
+"""
+
+ROLLUP_HISTORY_SQL = r"""
+SELECT to_timestamp((epoch_us(window_start) - (epoch_us(window_start) % 86400000000)) // 1000000) AS window_start,
+       tag_a, tag_b, CAST(sum(n) AS BIGINT) AS n, count(*) AS n_windows
+FROM (""" + CURRENT_HISTORY_SQL + r""") GROUP BY 1, 2, 3
+"""
+
+HISTORY_AS_OF_SQL = r"""
+SELECT window_start, tag_a, tag_b, n, written_at FROM pair_history
+WHERE written_at <= TIMESTAMPTZ '2025-03-15 00:00:00+00'
+QUALIFY row_number() OVER (PARTITION BY window_start, tag_a, tag_b ORDER BY written_at DESC, n DESC) = 1
+   AND TIMESTAMPTZ '2025-03-15 00:00:00+00' < written_at + INTERVAL 7776000 SECOND
+"""
