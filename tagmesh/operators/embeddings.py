@@ -18,7 +18,7 @@ from tagmesh.operators.search import both_sides
 
 
 def tag_ids(tags: DataFrame) -> DataFrame:
-    """Dense integer ids ``0..V-1`` for distinct tags, assigned without the driver."""
+    """Dense integer ids ``0..V-1`` for distinct tags, assigned without collecting them to Spark's driver."""
     distinct = tags.select("tag").distinct()
     return global_position(distinct, [F.col("tag").asc()], "id").select(
         "tag", (F.col("id") - 1).cast("int").alias("id")
