@@ -44,6 +44,14 @@ def _is_star_forest(e: DataFrame, g: list[str]) -> bool:
     return multi_parent.unionByName(parent_is_leaf).isEmpty()
 
 
+def _cut(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared folder, computing it only once."""
+    cached = df.persist()
+    cut = cached.checkpoint()
+    cached.unpersist()
+    return cut
+
+
 def connected_components(edges: DataFrame, src: str, dst: str, group=(), max_rounds: int = 100) -> DataFrame:
     """``(*group, node, component)``: component is the smallest node of each component.
 
@@ -52,12 +60,12 @@ def connected_components(edges: DataFrame, src: str, dst: str, group=(), max_rou
     """
     g = list(group)
     shared_dir(edges.sparkSession)
-    e = edges.select(*g, F.least(src, dst).alias("u"), F.greatest(src, dst).alias("v")).where(
+    e = _cut(edges.select(*g, F.least(src, dst).alias("u"), F.greatest(src, dst).alias("v")).where(
         F.col("u") != F.col("v")
-    ).distinct().checkpoint()
+    ).distinct())
     nodes = e.select(*g, F.col("u").alias("node")).unionByName(e.select(*g, F.col("v").alias("node"))).distinct()
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e, g), g).checkpoint()
+        e = _cut(_small_star(_large_star(e, g), g))
         if _is_star_forest(e, g):
             break
     else:
