@@ -30,8 +30,8 @@ def cooccurrence_matrix(current: DataFrame) -> DataFrame:
     return both_sides(current).groupBy("tag", "partner").agg(F.sum("n").alias("n"))
 
 
-def learn_tag_vectors(current: DataFrame, rank: int = 16, iterations: int = 10,
-                      reg: float = 0.05, alpha: float = 2.0, seed: int = 7) -> DataFrame:
+def learn_tag_vectors(current: DataFrame, rank: int = 8, iterations: int = 10,
+                      reg: float = 0.5, alpha: float = 20.0, seed: int = 7) -> DataFrame:
     """``(tag, vector ARRAY<FLOAT>)`` for every tag in a stored pair."""
     matrix = cooccurrence_matrix(current)
     ids = tag_ids(matrix.select("tag"))
@@ -44,8 +44,14 @@ def learn_tag_vectors(current: DataFrame, rank: int = 16, iterations: int = 10,
               userCol="row", itemCol="col", ratingCol="w", seed=seed, nonnegative=False,
               coldStartStrategy="drop")
     model = als.fit(rows)
-    factors = model.userFactors.select(F.col("id"), F.col("features").alias("vector"))
-    return ids.join(factors, "id").select("tag", "vector")
+    # The matrix is symmetric, so a tag has a row and a column factor; their
+    # sum describes the tag from both sides.
+    users = model.userFactors.select("id", F.col("features").alias("u"))
+    items = model.itemFactors.select("id", F.col("features").alias("v"))
+    both = users.join(items, "id", "full")
+    zero = F.array_repeat(F.lit(0.0).cast("float"), rank)
+    vector = F.zip_with(F.coalesce("u", zero), F.coalesce("v", zero), lambda x, y: x + y)
+    return ids.join(both, "id").select("tag", vector.alias("vector"))
 
 
 def cosine(a: str, b: str):

@@ -151,7 +151,7 @@ def tag_components(spark, data_dir, start=RANGE_START, end=RANGE_END, min_count=
     return comps.select("tag", "component", "size", "weight")
 
 
-def tag_embeddings(spark, data_dir, rank=16):
+def tag_embeddings(spark, data_dir, rank=8):
     """A learned vector per tag; tags used together lie close together."""
     from tagmesh.operators.embeddings import learn_tag_vectors
 
