@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-
 from tagmesh.sources import archive as arc
 from tagmesh.sources.tables import fresh_dir, read_table
 

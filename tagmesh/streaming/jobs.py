@@ -41,6 +41,19 @@ def read_record_topic(spark: SparkSession, servers: str, topic: str = "twitter_s
             .option("subscribe", topic).option("startingOffsets", "earliest").load())
 
 
+def read_feed_topics(spark: SparkSession, servers: str,
+                     topics: str = "batch_count,trending_tags_pair,groups_count") -> DataFrame:
+    """Stream the result feeds from Kafka as ``(topic, partition, offset, value)``.
+
+    Pass the result to :func:`tagmesh.sources.feeds.decode_feeds`, which works
+    on streaming and batch DataFrames alike.  Starts at the latest offsets,
+    as a live dashboard does.
+    """
+    return (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+            .option("subscribe", topics).option("startingOffsets", "latest").load()
+            .select("topic", "partition", "offset", F.col("value").cast("string").alias("value")))
+
+
 def _run(writer, available_now: bool, checkpoint: str) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
