@@ -140,8 +140,32 @@ class HistoryStore:
         """
         self.append(with_write_stamp(counts, written_at))
 
-    def raw(self) -> DataFrame:
-        """All stored versions."""
+    def day_paths(self, days) -> list[str]:
+        """Folders of the given days that exist in the appended part of the store."""
+        jvm = self.spark._jvm
+        conf = self.spark._jsc.hadoopConfiguration()
+        out = []
+        for d in days:
+            path = f"{self.path}/day={d.isoformat()}"
+            hp = jvm.org.apache.hadoop.fs.Path(path)
+            if hp.getFileSystem(conf).exists(hp):
+                out.append(path)
+        return out
+
+    def raw(self, days=None) -> DataFrame:
+        """All stored versions, or only those of the given ``days``.
+
+        Reading given days opens only their folders, so the cost does not
+        grow with the number of days kept.
+        """
+        if days is not None:
+            paths = self.day_paths(days)
+            reader = self.spark.read.schema(HISTORY_DDL).option("basePath", self.path)
+            appended = reader.parquet(*paths) if paths else self.spark.createDataFrame([], HISTORY_DDL)
+            if self.base is not None:
+                appended = self.base.where(F.col("day").isin(list(days))).select(*HISTORY_COLUMNS).unionByName(
+                    appended.select(*HISTORY_COLUMNS))
+            return appended
         appended = self.spark.read.schema(HISTORY_DDL).parquet(self.path)
         if self.base is None:
             return appended

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagmesh.functions.tags import tag_pairs, tag_set
-from tagmesh.functions.timecols import duration_seconds, window_start
+from tagmesh.functions.timecols import duration_seconds, utc_day, window_start
 from tagmesh.operators.components import components_with_stats
 from tagmesh.operators.history import HistoryStore, scan_history
 from tagmesh.operators.ranking import pair_order, rank_pairs, top_within
@@ -117,24 +117,37 @@ class CooccurrenceJob:
     def _progress_path(self) -> str:
         return os.path.join(self.out, "progress")
 
+    def _progress(self, batch_id: int):
+        """Cumulative newest window (micros) through ``batch_id``, or None."""
+        path = os.path.join(self._progress_path(), f"b={batch_id}")
+        try:
+            return self.spark.read.parquet(path).first().newest_us
+        except Exception:  # no such batch yet
+            return None
+
     def _watermarks(self, batch_id: int, newest_us):
-        """Watermarks before and after ``batch_id`` (None until data is seen)."""
-        if newest_us is not None:
-            self.spark.createDataFrame([(batch_id, newest_us)], "batch bigint, newest_us bigint").write.mode(
+        """Watermarks before and after ``batch_id`` (None until data is seen).
+
+        Each batch stores the newest window seen so far (cumulative), so a
+        batch reads one small row from its predecessor.
+        """
+        before_newest = self._progress(batch_id - 1) if batch_id > 0 else None
+        candidates = [v for v in (before_newest, newest_us) if v is not None]
+        after_newest = max(candidates) if candidates else None
+        if after_newest is not None:
+            self.spark.createDataFrame([(after_newest,)], "newest_us bigint").coalesce(1).write.mode(
                 "overwrite").parquet(os.path.join(self._progress_path(), f"b={batch_id}"))
-        try:
-            progress = self.spark.read.parquet(self._progress_path())
-        except Exception:  # nothing seen yet
-            return None, None
-        row = progress.agg(
-            F.max(F.when(F.col("batch") < batch_id, F.col("newest_us"))).alias("before"),
-            F.max(F.when(F.col("batch") <= batch_id, F.col("newest_us"))).alias("after"),
-        ).first()
         shift = lambda v: None if v is None else v - self.delay_us
-        return shift(row.before), shift(row.after)
+        return shift(before_newest), shift(after_newest)
 
     def final_watermark_us(self):
-        return self._watermarks(2**62, None)[1]
+        """Watermark after the last batch written."""
+        try:
+            progress = self.spark.read.parquet(self._progress_path())
+        except Exception:  # nothing seen yet
+            return None
+        newest = progress.agg(F.max("newest_us")).first()[0]
+        return None if newest is None else newest - self.delay_us
 
     # Per-batch work --------------------------------------------------------
 
@@ -146,19 +159,22 @@ class CooccurrenceJob:
             cond = cond & (end > F.lit(lo_us))
         return df.where(cond)
 
-    def _day_range(self, lo_us, hi_us):
-        """Days that can hold windows ending in ``(lo_us, hi_us]`` (for partition pruning)."""
-        day_us = 86_400_000_000
-        hi_day = F.date_from_unix_date(F.lit(hi_us // day_us).cast("int"))
+    def _days(self, lo_us, hi_us):
+        """UTC days that can hold windows ending in ``(lo_us, hi_us]``.
+
+        None on the first close, which may reach back over every day stored.
+        """
         if lo_us is None:
-            return F.col("day") <= hi_day
-        lo_day = F.date_from_unix_date(F.lit((lo_us - self.window_us) // day_us).cast("int"))
-        return F.col("day").between(lo_day, hi_day)
+            return None
+        day_us = 86_400_000_000
+        first, last = (lo_us - self.window_us) // day_us, hi_us // day_us
+        return [dt.date(1970, 1, 1) + dt.timedelta(days=int(d)) for d in range(int(first), int(last) + 1)]
 
     def _publish_closed(self, lo_us, hi_us, batch_id: int) -> None:
-        volume = self._closed(self.volumes.current(), lo_us, hi_us)
+        days = self._days(lo_us, hi_us)
+        volume = self._closed(self.volumes.current(days), lo_us, hi_us)
         publish(volume.withColumn("value", volume_json()), self.sink, VOLUME_TOPIC, batch_id)
-        rows = self._closed(self.store.raw().where(self._day_range(lo_us, hi_us)), lo_us, hi_us)
+        rows = self._closed(self.store.raw(days), lo_us, hi_us)
         ranked = rank_pairs(scan_history(rows).select("window_start", "tag_a", "tag_b", "n"))
         ranked = ranked.persist()
         try:
@@ -259,22 +275,39 @@ def trending_clusters(top: DataFrame) -> DataFrame:
 
 
 class VersionedCounts:
-    """Window counts kept as versions ``(key…, value, batch_id)``; readers keep the latest.
+    """Window counts kept as versions ``(key…, value, batch)``; readers keep the latest.
 
-    Each micro-batch writes its own folder (overwritten if the batch is
-    replayed), so versions are exactly once.
+    Rows are appended under ``day=<utc day>/batch=<id>``.  A replayed batch
+    appends the same versions again, which read back as one.  Readers can
+    open only the days they need.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: list[str], value: str = "n"):
         self.spark, self.path, self.key, self.value = spark, path, key, value
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            os.path.join(self.path, f"batch={batch_id}"))
-
-    def current(self) -> DataFrame:
-        raw = self.spark.read.parquet(self.path)
-        return raw.groupBy(*self.key).agg(F.max_by(self.value, "batch_id").alias(self.value))
+        (batch.withColumn("day", utc_day(F.col("window_start")))
+         .withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.partitionBy("day", "batch").mode("append").parquet(self.path))
+
+    def current(self, days=None) -> DataFrame:
+        """Latest value per key, over all days or only ``days``."""
+        if days is None:
+            raw = self.spark.read.parquet(self.path)
+        else:
+            jvm = self.spark._jvm
+            conf = self.spark._jsc.hadoopConfiguration()
+            paths = []
+            for d in days:
+                p = f"{self.path}/day={d.isoformat()}"
+                hp = jvm.org.apache.hadoop.fs.Path(p)
+                if hp.getFileSystem(conf).exists(hp):
+                    paths.append(p)
+            if not paths:
+                return self.spark.read.parquet(self.path).limit(0).groupBy(*self.key).agg(
+                    F.max(self.value).alias(self.value))
+            raw = self.spark.read.option("basePath", self.path).parquet(*paths)
+        return raw.groupBy(*self.key).agg(F.max_by(self.value, "batch").alias(self.value))
 
 
 def _event_messages(records: DataFrame) -> DataFrame:
