@@ -128,17 +128,25 @@ class HistoryStore:
             empty.write.partitionBy("day").mode("append").parquet(self.path)
         return self
 
-    def append(self, rows: DataFrame) -> None:
-        """Append history rows; only the days present in ``rows`` get new files."""
-        rows.select(*HISTORY_COLUMNS).write.partitionBy("day").mode("append").parquet(self.path)
+    def append(self, rows: DataFrame, organize: bool = False) -> None:
+        """Append history rows; only the days present in ``rows`` get new files.
 
-    def upsert(self, counts: DataFrame, written_at) -> None:
+        ``organize`` range-partitions large appends by (day, window_start)
+        first, so each task writes one or two days in a few large files
+        instead of one small file per day per task.
+        """
+        rows = rows.select(*HISTORY_COLUMNS)
+        if organize:
+            rows = rows.repartitionByRange("day", "window_start")
+        rows.write.partitionBy("day").mode("append").parquet(self.path)
+
+    def upsert(self, counts: DataFrame, written_at, organize: bool = False) -> None:
         """Merge window counts: each key gets ``n`` and ``written_at``; others keep theirs.
 
         Appending the same counts again with the same ``written_at`` changes
         nothing once read, because exact repeats resolve to one row.
         """
-        self.append(with_write_stamp(counts, written_at))
+        self.append(with_write_stamp(counts, written_at), organize)
 
     def day_paths(self, days) -> list[str]:
         """Folders of the given days that exist in the appended part of the store."""
@@ -184,6 +192,9 @@ def compact_history(history: DataFrame, as_of, target: str) -> DataFrame:
     survivors = expire_history(history, as_of).select(
         *KEY, "n", "written_at", utc_day(F.col("window_start")).alias("day")
     )
-    survivors.repartition("day").write.partitionBy("day").mode("errorifexists").parquet(target)
+    # Range partitioning keeps tasks balanced even when one day is much
+    # larger than the others; each task writes one or two days.
+    survivors.repartitionByRange("day", "window_start").write.partitionBy("day").mode(
+        "errorifexists").parquet(target)
     spark = history.sparkSession
     return spark.read.schema(HISTORY_DDL).parquet(target)

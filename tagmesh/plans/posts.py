@@ -121,7 +121,7 @@ def backfill_pair_history(spark, data_dir, window="1 second",
     written_at = written_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     store = HistoryStore(spark, store_path or fresh_dir(spark, "pair_history")).create_if_absent()
     counts = pairs.pair_counts(messages(spark, data_dir), window)
-    store.upsert(counts, written_at)
+    store.upsert(counts, written_at, organize=True)
     return store.raw().where(F.col("written_at") == F.lit(written_at).cast("timestamp"))
 
 
@@ -134,7 +134,7 @@ def upsert_history(spark, data_dir, window="1 second",
     """
     base = read_table(spark, data_dir, "pair_history")
     store = HistoryStore(spark, store_path or fresh_dir(spark, "pair_history_merge"), base).create_if_absent()
-    store.upsert(pairs.pair_counts(messages(spark, data_dir), window), written_at)
+    store.upsert(pairs.pair_counts(messages(spark, data_dir), window), written_at, organize=True)
     return store.current()
 
 
