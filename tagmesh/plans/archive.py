@@ -28,7 +28,7 @@ def reject_counts(spark, data_dir):
 def ingest_tweet_archive(spark, data_dir, target: str | None = None, strict: bool = False):
     """Write messages and quarantine, then return the messages table."""
     base = target or fresh_dir(spark, "archive_ingest")
-    counts = arc.ingest_archive(_archive(spark, data_dir), f"{base}/messages", f"{base}/quarantine", strict)
+    counts = arc.ingest_archive(_archive(spark, data_dir), f"{base}/lines", strict)
     spark.createDataFrame(sorted(counts.items()), "status string, n bigint").write.mode(
         "errorifexists").parquet(f"{base}/status_counts")
-    return spark.read.parquet(f"{base}/messages").select("line_id", "post_id", "ts", "tags")
+    return arc.ingested_messages(spark, f"{base}/lines")
