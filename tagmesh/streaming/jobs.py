@@ -54,15 +54,21 @@ def read_feed_topics(spark: SparkSession, servers: str,
             .select("topic", "partition", "offset", F.col("value").cast("string").alias("value")))
 
 
-def _run(writer, available_now: bool, checkpoint: str) -> StreamingQuery:
+def _run(writer, available_now: bool, checkpoint: str, wait: bool = True) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     query = writer.start()
-    if available_now:
+    if available_now and wait:
+        _await(query)
+    return query
+
+
+def _await(*queries: StreamingQuery) -> None:
+    """Wait for queries started with ``availableNow`` and surface their errors."""
+    for query in queries:
         query.awaitTermination()
         if query.exception():
             raise query.exception()
-    return query
 
 
 def _window_pairs(messages: DataFrame, window, time_col: str) -> DataFrame:
@@ -72,11 +78,12 @@ def _window_pairs(messages: DataFrame, window, time_col: str) -> DataFrame:
     return messages.select(window_start(F.col(time_col), window).alias("window_start"), F.inline(rows))
 
 
-def quarantine_records(decoded: DataFrame, folder: str, checkpoint: str, available_now: bool = True):
+def quarantine_records(decoded: DataFrame, folder: str, checkpoint: str, available_now: bool = True,
+                       wait: bool = True):
     """Append undecodable records (partition, offset, reason, value) to ``folder``."""
     bad = decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "timestamp", "reason", "value")
     return _run(bad.writeStream.format("parquet").option("path", folder).outputMode("append"),
-                available_now, checkpoint)
+                available_now, checkpoint, wait)
 
 
 class CooccurrenceJob:
@@ -211,7 +218,7 @@ class CooccurrenceJob:
         decoded = decode_records(records)
         ckpt = os.path.join(self.out, "checkpoints")
         q1 = quarantine_records(decoded, os.path.join(self.out, "quarantine"), os.path.join(ckpt, "quarantine"),
-                                available_now)
+                                available_now, wait=False)
         messages = decoded.where("ok").select("timestamp", "tags")
         counts = (
             _window_pairs(messages, self.window, "timestamp")
@@ -220,7 +227,9 @@ class CooccurrenceJob:
             .agg(F.count(F.lit(1)).alias("n"))
         )
         q2 = _run(counts.writeStream.outputMode("update").foreachBatch(self._handle_batch),
-                  available_now, os.path.join(ckpt, "counts"))
+                  available_now, os.path.join(ckpt, "counts"), wait=False)
+        if available_now:
+            _await(q1, q2)  # both run side by side until the input is consumed
         return [q1, q2]
 
     # Final views -----------------------------------------------------------
