@@ -7,22 +7,24 @@ example, a numeric tag text is told apart from a string one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ISO_INSTANT = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})\z"
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def single_object(text: Column) -> tuple[Column, Column]:
+def single_object(text: Column, wrapped: Column | None = None) -> tuple[Column, Column]:
     """``(readable, value)`` for text that must hold exactly one JSON object.
 
     The parser stops after the first value, so ``{..}{..}`` would pass a
     plain parse.  Wrapping the text in ``[ ]`` makes two objects, trailing
     text or a byte-order mark a syntax error; the object must also be the
     only element and the text must begin with ``{`` and end with ``}``.
+    ``wrapped`` is the already parsed ``[text]``, if there is one.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    if wrapped is None:
+        wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     value = F.try_variant_get(wrapped, "$[0]", "variant")
     readable = (
         wrapped.isNotNull()
@@ -34,6 +36,23 @@ def single_object(text: Column) -> tuple[Column, Column]:
     return F.coalesce(readable, F.lit(False)), F.when(readable, value)
 
 
+def with_single_object(df: DataFrame, text: Column, readable: str = "__readable",
+                       value: str = "__v") -> DataFrame:
+    """Add columns ``readable`` and ``value`` (see ``single_object``), parsing each text once.
+
+    The parse comes out of a one-element ``inline``.  Catalyst does not push
+    a filter below a generator when the filter reads its output, so a later
+    filter on a status or ok flag derived from the value cannot copy the
+    parse into the filter (which would parse the text again for every
+    reference).  Everything after the parse is cheap lookups into the
+    binary variant.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    staged = df.select("*", F.inline(F.array(F.struct(wrapped.alias("__wrapped")))))
+    ok, v = single_object(text, F.col("__wrapped"))
+    return staged.withColumn(readable, ok).withColumn(value, v).drop("__wrapped")
+
+
 def vtype(v: Column) -> Column:
     """The variant's type name as reported by ``schema_of_variant``."""
     return F.schema_of_variant(v)

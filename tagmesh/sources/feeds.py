@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagmesh.functions.jsonvalues import get, is_integer, is_string, iso_timestamp, single_object
+from tagmesh.functions.jsonvalues import get, is_integer, is_string, iso_timestamp, with_single_object
 from tagmesh.functions.timecols import iso_utc
 
 VOLUME_TOPIC = "batch_count"
@@ -22,7 +22,6 @@ def decode_feeds(feed_records: DataFrame) -> DataFrame:
     Output: topic, partition, offset, value, decoded, window_start,
     n_messages (volume), tag_a, tag_b, n, rank (pairs).
     """
-    readable, v = single_object(F.col("value"))
     ws = iso_timestamp(get(F.col("__v"), "$.window_start", "string"))
     n_messages = get(F.col("__v"), "$.n_messages")
     n, rank = get(F.col("__v"), "$.n"), get(F.col("__v"), "$.rank")
@@ -31,7 +30,7 @@ def decode_feeds(feed_records: DataFrame) -> DataFrame:
     is_pair = F.col("topic").isin(PAIRS_TOPIC, TRENDING_TOPIC)
     volume_ok = is_volume & ws.isNotNull() & is_integer(n_messages)
     pair_ok = is_pair & ws.isNotNull() & is_string(tag_a) & is_string(tag_b) & is_integer(n) & is_integer(rank)
-    staged = feed_records.withColumn("__v", v).withColumn("__ok", readable)
+    staged = with_single_object(feed_records, F.col("value"), readable="__ok")
     decoded = staged["__ok"] & (volume_ok | pair_ok)
     return staged.select(
         "topic", "partition", "offset", "value",

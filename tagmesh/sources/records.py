@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagmesh.functions.jsonvalues import get, iso_timestamp, single_object, string_list
+from tagmesh.functions.jsonvalues import get, iso_timestamp, string_list, with_single_object
 
 RECORD_DDL = (
     "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
@@ -26,15 +26,12 @@ def decode_records(records: DataFrame) -> DataFrame:
     strings).
     """
     text = F.col("value").cast("string")
-    readable, v = single_object(F.col("__text"))
     h = get(F.col("__v"), "$.hashtags")
     is_list, tags = string_list(F.col("__h"))
-    staged = (
-        records.withColumn("__text", F.when(F.col("value").isNotNull() & F.is_valid_utf8(text), text))
-        .withColumn("__readable", readable)
-        .withColumn("__v", v)
-        .withColumn("__h", h)
-    )
+    staged = with_single_object(
+        records.withColumn("__text", F.when(F.col("value").isNotNull() & F.is_valid_utf8(text), text)),
+        F.col("__text"),
+    ).withColumn("__h", h)
     reason = (
         F.when(F.col("value").isNull(), "null_value")
         .when(F.col("__text").isNull(), "bad_utf8")
