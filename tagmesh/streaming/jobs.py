@@ -144,8 +144,11 @@ class CooccurrenceJob:
         if after_newest is not None:
             self.spark.createDataFrame([(after_newest,)], "newest_us bigint").coalesce(1).write.mode(
                 "overwrite").parquet(os.path.join(self._progress_path(), f"b={batch_id}"))
-        shift = lambda v: None if v is None else v - self.delay_us
-        return shift(before_newest), shift(after_newest)
+        return self._shift(before_newest), self._shift(after_newest)
+
+    def _shift(self, newest_us):
+        """Watermark for a newest window (None stays None)."""
+        return None if newest_us is None else newest_us - self.delay_us
 
     def final_watermark_us(self):
         """Watermark after the last batch written."""
