@@ -94,12 +94,11 @@ class CooccurrenceJob:
     Counts reach the history as soon as a micro-batch changes them (each
     write is a new version of the key).  Feeds carry each window once,
     complete: a window is published in the batch whose watermark (largest
-    window seen minus ``delay``) passes its end.  The largest window of each
-    batch is kept in a small progress table so a restart recomputes the
-    same watermark.
+    window seen minus ``delay``) passes its end.  The volume table records
+    which batch saw each window, so a restart recomputes the same watermark.
 
     Layout under ``out``: ``history/`` (day-partitioned), ``volume/``,
-    ``progress/``, ``feeds/<topic>/``, ``quarantine/`` and ``checkpoints/``.
+    ``feeds/<topic>/``, ``quarantine/`` and ``checkpoints/``.
     """
 
     CLUSTERS_TOPIC = "trending_clusters"
@@ -118,32 +117,27 @@ class CooccurrenceJob:
         self.min_count = min_count
         self.store = HistoryStore(spark, os.path.join(out, "history"))
         self.volumes = VersionedCounts(spark, os.path.join(out, "volume"), ["window_start"], value="n_messages")
+        self._seen_batch, self._seen_us = None, None
 
     # Watermark bookkeeping -------------------------------------------------
 
-    def _progress_path(self) -> str:
-        return os.path.join(self.out, "progress")
+    def _newest_through(self, batch_id: int):
+        """Newest window (micros) seen in batches up to ``batch_id``, or None.
 
-    def _progress(self, batch_id: int):
-        """Cumulative newest window (micros) through ``batch_id``, or None."""
-        path = os.path.join(self._progress_path(), f"b={batch_id}")
-        try:
-            return self.spark.read.parquet(path).first().newest_us
-        except Exception:  # no such batch yet
-            return None
+        Every window a batch touches has a message-count row in the volume
+        table, so after a restart the value is read back from there once;
+        later batches carry it forward in memory.
+        """
+        if self._seen_batch == batch_id:
+            return self._seen_us
+        return self.volumes.newest_us(through_batch=batch_id)
 
     def _watermarks(self, batch_id: int, newest_us):
-        """Watermarks before and after ``batch_id`` (None until data is seen).
-
-        Each batch stores the newest window seen so far (cumulative), so a
-        batch reads one small row from its predecessor.
-        """
-        before_newest = self._progress(batch_id - 1) if batch_id > 0 else None
+        """Watermarks before and after ``batch_id`` (None until data is seen)."""
+        before_newest = self._newest_through(batch_id - 1) if batch_id > 0 else None
         candidates = [v for v in (before_newest, newest_us) if v is not None]
         after_newest = max(candidates) if candidates else None
-        if after_newest is not None:
-            self.spark.createDataFrame([(after_newest,)], "newest_us bigint").coalesce(1).write.mode(
-                "overwrite").parquet(os.path.join(self._progress_path(), f"b={batch_id}"))
+        self._seen_batch, self._seen_us = batch_id, after_newest
         return self._shift(before_newest), self._shift(after_newest)
 
     def _shift(self, newest_us):
@@ -152,12 +146,7 @@ class CooccurrenceJob:
 
     def final_watermark_us(self):
         """Watermark after the last batch written."""
-        try:
-            progress = self.spark.read.parquet(self._progress_path())
-        except Exception:  # nothing seen yet
-            return None
-        newest = progress.agg(F.max("newest_us")).first()[0]
-        return None if newest is None else newest - self.delay_us
+        return self._shift(self.volumes.newest_us())
 
     # Per-batch work --------------------------------------------------------
 
@@ -321,6 +310,20 @@ class VersionedCounts:
             raw = self.spark.read.option("basePath", self.path).parquet(*paths)
         return raw.groupBy(*self.key).agg(F.max_by(self.value, "batch").alias(self.value))
 
+    def newest_us(self, through_batch=None):
+        """Largest ``window_start`` (micros) written by batches up to ``through_batch``.
+
+        Reads one column and prunes the ``batch`` partitions; None if nothing
+        is stored yet.
+        """
+        try:
+            raw = self.spark.read.parquet(self.path)
+        except Exception:  # nothing written yet
+            return None
+        if through_batch is not None:
+            raw = raw.where(F.col("batch") <= F.lit(through_batch))
+        return raw.agg(F.max(F.unix_micros("window_start"))).first()[0]
+
 
 def _event_messages(records: DataFrame) -> DataFrame:
     decoded = decode_records(records).where("ok")
