@@ -310,6 +310,27 @@ class VersionedCounts:
             raw = self.spark.read.option("basePath", self.path).parquet(*paths)
         return raw.groupBy(*self.key).agg(F.max_by(self.value, "batch").alias(self.value))
 
+    def compact(self, target: str) -> "VersionedCounts":
+        """Write only the latest version of every key to ``target`` and return it.
+
+        Superseded versions are dropped and each ``day=/batch=`` folder gets
+        one file per writing task; each key stays under the batch of its
+        latest version, so the result keeps the same layout, reads back the
+        same current values and can take further ``write_batch`` appends
+        (point the job at ``target`` on its next start).  The source is
+        only read.  Batch-bounded reads (``newest_us(through_batch=…)``)
+        stay exact for batches written after the compaction.
+        """
+        raw = self.spark.read.parquet(self.path)
+        latest = raw.groupBy(*self.key).agg(
+            F.max_by(self.value, "batch").alias(self.value), F.max("batch").alias("batch"))
+        latest = latest.withColumn("day", utc_day(F.col("window_start")))
+        # Range partitioning on (day, batch) keeps tasks balanced even when
+        # one day holds most keys; each task writes a few folders.
+        (latest.repartitionByRange("day", "batch")
+         .write.partitionBy("day", "batch").mode("errorifexists").parquet(target))
+        return VersionedCounts(self.spark, target, self.key, self.value)
+
     def newest_us(self, through_batch=None):
         """Largest ``window_start`` (micros) written by batches up to ``through_batch``.
 

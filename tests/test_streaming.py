@@ -90,3 +90,20 @@ def test_reject_monitor(spark, scratch):
     for r in decode_records(spark.createDataFrame(data, RECORD_DDL)).where("reason is not null").collect():
         want[(r.partition, r.reason)] = want.get((r.partition, r.reason), 0) + 1
     assert got == want and set(k[1] for k in got) == {"bad_utf8", "bad_hashtags"}
+
+
+def test_versioned_counts_compaction_keeps_latest_values(spark, scratch):
+    w = [T0 + dt.timedelta(hours=h) for h in (0, 1, 30)]  # the last window falls on the next day
+    store = jobs.VersionedCounts(spark, scratch + "/counts", ["window_start"], value="n_messages")
+    ddl = "window_start timestamp, n_messages bigint"
+    store.write_batch(spark.createDataFrame([(w[0], 1), (w[1], 2)], ddl), 0)
+    store.write_batch(spark.createDataFrame([(w[0], 5), (w[2], 1)], ddl), 1)
+    store.write_batch(spark.createDataFrame([(w[2], 3), (w[2], 3)], ddl), 2)  # a repeated row
+    compacted = store.compact(scratch + "/compacted")
+    w = [x.replace(tzinfo=None) for x in w]  # collected timestamps are naive UTC
+    assert rows(compacted.current()) == rows(store.current()) == [(w[0], 5), (w[1], 2), (w[2], 3)]
+    assert compacted.newest_us() == store.newest_us()
+    assert spark.read.parquet(compacted.path).count() == 3
+    compacted.write_batch(spark.createDataFrame([(T0 + dt.timedelta(hours=1), 7)], ddl), 3)
+    assert rows(compacted.current()) == [(w[0], 5), (w[1], 7), (w[2], 3)]
+    assert compacted.newest_us(through_batch=3) == store.newest_us()
