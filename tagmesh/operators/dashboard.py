@@ -23,6 +23,7 @@ def one_per_rank(trending: DataFrame) -> DataFrame:
 
 
 def _latest_window(df: DataFrame) -> DataFrame:
+    """One row (a global aggregate), so joining it as a broadcast is always safe."""
     return df.agg(F.max("window_start").alias("window_start"))
 
 

@@ -74,6 +74,8 @@ def heavy_pairs(messages: DataFrame, phi: float = 0.001, epsilon: float = 1e-4)
     occ = _day_occurrences(messages).withColumn("day", utc_day(F.col("window_start")))
     counts = occ.groupBy("day", "tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("day").agg(F.sum("n").alias("total"))
+    # One row per UTC day (a year of data is 365 rows), so the broadcast stays
+    # small however many pairs a day holds.
     return counts.join(F.broadcast(totals), "day").where(
         F.col("n") >= F.lit(phi) * F.col("total")
     ).select("day", "tag_a", "tag_b", "n")
