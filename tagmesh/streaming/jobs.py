@@ -360,7 +360,9 @@ def event_time_pair_counts(records: DataFrame, out: str, window="1 second", late
     """
     spark = records.sparkSession
     store = VersionedCounts(spark, os.path.join(out, "counts"), ["window_start", "tag_a", "tag_b"])
-    pairs = _window_pairs(_event_messages(records), window, "event_time").where(F.col("tag_a").isNotNull())
+    msgs = _event_messages(records)
+    pairs = msgs.select(window_start(F.col("event_time"), window).alias("window_start"),
+                        F.inline(tag_pairs(tag_set(F.col("tags")))))
     counts = pairs.withWatermark("window_start", lateness).groupBy("window_start", "tag_a", "tag_b").agg(
         F.count(F.lit(1)).alias("n"))
     _run(counts.writeStream.outputMode("update").foreachBatch(store.write_batch), available_now,
