@@ -460,7 +460,8 @@ class LateRecordMonitor:
     Follows Spark's watermark rule: batch ``b`` uses the largest event time
     seen in batches before ``b``, minus ``delay``.  A record is late when its
     window ends at or before that watermark.  Per batch, the largest event
-    time is kept in a small table so a restart recomputes the same watermark.
+    time is kept in a small table so a restart recomputes the same watermark;
+    between restarts the running maximum is carried in memory.
     """
 
     def __init__(self, spark: SparkSession, out: str, window="1 second", delay="1 minute"):
@@ -468,29 +469,39 @@ class LateRecordMonitor:
         self.window_us = duration_seconds(window) * 1_000_000
         self.delay_us = duration_seconds(delay) * 1_000_000
         self.window = window
+        self._seen_batch, self._seen_us = None, None
+
+    def _max_before(self, batch_id: int):
+        """Largest event time (micros) in batches before ``batch_id``, or None.
 
-    def _watermark_us(self, batch_id: int):
-        path = os.path.join(self.out, "max_event_time")
+        Carried in memory from the previous batch; read back from the
+        per-batch table only after a restart, so a batch never re-reads the
+        whole history of batches.
+        """
+        if self._seen_batch == batch_id - 1:
+            return self._seen_us
         try:
-            seen = self.spark.read.parquet(path)
+            seen = self.spark.read.parquet(os.path.join(self.out, "max_event_time"))
         except Exception:  # no batch finished yet
             return None
-        row = seen.where(F.col("batch") < batch_id).agg(F.max("max_us")).first()
-        return None if row[0] is None else row[0] - self.delay_us
+        return seen.where(F.col("batch") < batch_id).agg(F.max("max_us")).first()[0]
 
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            wm = self._watermark_us(batch_id)
+            before = self._max_before(batch_id)
+            wm = None if before is None else before - self.delay_us
             ws_us = F.unix_micros(window_start(F.col("event_time"), self.window))
             late = F.lit(False) if wm is None else (ws_us + F.lit(self.window_us) <= F.lit(wm))
             marked = batch.withColumn("late", late).withColumn(
                 "watermark", F.lit(None).cast("timestamp") if wm is None else F.timestamp_micros(F.lit(wm)))
             marked.where("late").select("partition", "offset", "timestamp", "event_time", "watermark").write.mode(
                 "overwrite").parquet(os.path.join(self.out, "late", f"batch={batch_id}"))
-            batch.agg(F.max(F.unix_micros("event_time")).alias("max_us")).withColumn(
-                "batch", F.lit(batch_id).cast("bigint")
-            ).write.mode("overwrite").parquet(os.path.join(self.out, "max_event_time", f"b={batch_id}"))
+            newest = batch.agg(F.max(F.unix_micros("event_time"))).first()[0]
+            self.spark.createDataFrame([(newest, batch_id)], "max_us bigint, batch bigint").write.mode(
+                "overwrite").parquet(os.path.join(self.out, "max_event_time", f"b={batch_id}"))
+            candidates = [v for v in (before, newest) if v is not None]
+            self._seen_batch, self._seen_us = batch_id, (max(candidates) if candidates else None)
         finally:
             batch.unpersist()
 

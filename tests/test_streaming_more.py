@@ -101,3 +101,28 @@ def test_archive_replay_restart_equals_batch(spark, scratch):
     assert got.groupBy("line_id").count().where(F.col("count") > 1).count() == 0
     feed = spark.read.parquet(scratch + "/job/feeds/twitter_stream")
     assert feed.count() == want.count()
+
+
+def test_late_records_same_across_a_restart(spark, scratch):
+    data = [_record(i, T0 + dt.timedelta(seconds=i), ["a", "b"], T0 + dt.timedelta(seconds=i)) for i in range(400)]
+    second = [_record(999, T0 + dt.timedelta(seconds=100), ["a"], T0 + dt.timedelta(seconds=401)),
+              _record(998, T0 + dt.timedelta(seconds=399), ["a", "b"], T0 + dt.timedelta(seconds=401))]
+    third = [_record(997, T0 + dt.timedelta(seconds=200), ["b"], T0 + dt.timedelta(seconds=402)),
+             _record(996, T0 + dt.timedelta(seconds=350), ["a", "b"], T0 + dt.timedelta(seconds=402)),
+             ("twitter_stream", 0, 995, T0 + dt.timedelta(seconds=402), 0, None,
+              bytearray(json.dumps({"hashtags": ["a"], "post_id": 995}).encode()))]  # no ts: record time is used
+    results = []
+    for restart in (False, True):
+        base = f"{scratch}/{restart}"
+        _land(spark, base + "/in", "f0", data)
+        _land(spark, base + "/in", "f1", second)
+        if not restart:
+            _land(spark, base + "/in", "f2", third)
+        jobs.LateRecordMonitor(spark, base + "/job").start(_stream(spark, base + "/in"))
+        if restart:
+            _land(spark, base + "/in", "f2", third)
+            jobs.LateRecordMonitor(spark, base + "/job").start(_stream(spark, base + "/in"))
+        results.append(sorted((r.offset, r.watermark) for r in jobs.LateRecordMonitor(
+            spark, base + "/job").late_records().collect()))
+    wm = dt.datetime(2025, 3, 1, 0, 5, 39)
+    assert results[0] == results[1] == [(997, wm), (999, wm)]
