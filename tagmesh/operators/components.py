@@ -82,6 +82,11 @@ def components_with_stats(weighted: DataFrame, group=(), weight: str | None = "n
     Output: ``(*group, tag, component, size[, weight])``.
     """
     g = list(group)
+    # The edges feed both the components and their weights; computing them
+    # once keeps an expensive upstream plan (a history scan and ranking, say)
+    # from running twice.
+    shared_dir(weighted.sparkSession)
+    weighted = _cut(weighted.select(*g, "tag_a", "tag_b", *([weight] if weight is not None else [])))
     labels = connected_components(weighted, "tag_a", "tag_b", g).withColumnRenamed("node", "tag")
     sizes = labels.groupBy(*g, "component").agg(F.count(F.lit(1)).alias("size"))
     out = labels.join(sizes, g + ["component"])
