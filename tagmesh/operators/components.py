@@ -6,8 +6,9 @@ round is one aggregate and one join over the edge list, the number of
 rounds grows with the logarithm of the component size rather than its
 diameter, and the result is a star around each component's smallest tag.
 Graphs can be split into independent groups (for example one graph per
-time window) by ``group`` columns.  Each round's edges are checkpointed to
-the shared folder to cut lineage.
+time window) by ``group`` columns.  Each step is written to the shared folder,
+which cuts lineage and leaves every join between two stored tables: adaptive
+execution can then split the rows of a node with very many neighbours.
 """
 
 from __future__ import annotations
@@ -15,13 +16,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagmesh.sources.tables import shared_dir
+from tagmesh.sources.tables import mark, materialize, remove_intermediates
 
 
 def _large_star(e: DataFrame, g: list[str]) -> DataFrame:
     # m(u) = smallest of u and its smaller neighbours; every larger neighbour
     # v of u is re-attached to m(u).
-    mins = e.groupBy(*g, F.col("v").alias("u")).agg(F.min("u").alias("m"))
+    mins = materialize(e.groupBy(*g, F.col("v").alias("u")).agg(F.min("u").alias("m")), "component-minima")
     joined = e.join(mins, g + ["u"], "left")
     return joined.select(*g, F.coalesce("m", "u").alias("u"), "v").distinct()
 
@@ -29,7 +30,7 @@ def _large_star(e: DataFrame, g: list[str]) -> DataFrame:
 def _small_star(e: DataFrame, g: list[str]) -> DataFrame:
     # For each node v, m(v) = smallest neighbour; v and all its smaller
     # neighbours are attached to m(v).
-    mins = e.groupBy(*g, "v").agg(F.min("u").alias("m"))
+    mins = materialize(e.groupBy(*g, "v").agg(F.min("u").alias("m")), "component-minima")
     joined = e.join(mins, g + ["v"])
     to_node = joined.select(*g, F.col("m").alias("u"), "v")
     to_smaller = joined.where(F.col("u") != F.col("m")).select(*g, F.col("m").alias("u"), F.col("u").alias("v"))
@@ -44,14 +45,6 @@ def _is_star_forest(e: DataFrame, g: list[str]) -> bool:
     return multi_parent.unionByName(parent_is_leaf).isEmpty()
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared folder, computing it only once."""
-    cached = df.persist()
-    cut = cached.checkpoint()
-    cached.unpersist()
-    return cut
-
-
 def connected_components(edges: DataFrame, src: str, dst: str, group=(), max_rounds: int = 100) -> DataFrame:
     """``(*group, node, component)``: component is the smallest node of each component.
 
@@ -59,13 +52,15 @@ def connected_components(edges: DataFrame, src: str, dst: str, group=(), max_rou
     are ignored.  Raises if ``max_rounds`` rounds do not reach the fixed point.
     """
     g = list(group)
-    shared_dir(edges.sparkSession)
-    e = _cut(edges.select(*g, F.least(src, dst).alias("u"), F.greatest(src, dst).alias("v")).where(
+    spark = edges.sparkSession
+    e = materialize(edges.select(*g, F.least(src, dst).alias("u"), F.greatest(src, dst).alias("v")).where(
         F.col("u") != F.col("v")
-    ).distinct())
+    ).distinct(), "component-edges")
     nodes = e.select(*g, F.col("u").alias("node")).unionByName(e.select(*g, F.col("v").alias("node"))).distinct()
+    start = mark()
     for _ in range(max_rounds):
-        e = _cut(_small_star(_large_star(e, g), g))
+        e = materialize(_small_star(materialize(_large_star(e, g), "component-edges"), g), "component-edges")
+        remove_intermediates(spark, since=start, keep=1)
         if _is_star_forest(e, g):
             break
     else:
@@ -85,8 +80,8 @@ def components_with_stats(weighted: DataFrame, group=(), weight: str | None = "n
     # The edges feed both the components and their weights; computing them
     # once keeps an expensive upstream plan (a history scan and ranking, say)
     # from running twice.
-    shared_dir(weighted.sparkSession)
-    weighted = _cut(weighted.select(*g, "tag_a", "tag_b", *([weight] if weight is not None else [])))
+    weighted = materialize(
+        weighted.select(*g, "tag_a", "tag_b", *([weight] if weight is not None else [])), "component-weights")
     labels = connected_components(weighted, "tag_a", "tag_b", g).withColumnRenamed("node", "tag")
     sizes = labels.groupBy(*g, "component").agg(F.count(F.lit(1)).alias("size"))
     out = labels.join(sizes, g + ["component"])

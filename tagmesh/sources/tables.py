@@ -42,7 +42,32 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
 
     Cuts the lineage (a lost executor re-reads the files instead of
     recomputing the plan) and lets later steps reuse one computed copy.
+    :func:`remove_intermediates` deletes the folders once results are written.
     """
     path = fresh_dir(df.sparkSession, label)
     df.write.mode("errorifexists").parquet(path)
+    _made.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Folders that :func:`materialize` wrote in this process, in order.
+_made: list[str] = []
+
+
+def mark() -> int:
+    """A point in this process's intermediate tables, for :func:`remove_intermediates`."""
+    return len(_made)
+
+
+def remove_intermediates(spark: SparkSession, since: int = 0, keep: int = 0) -> None:
+    """Delete the tables that :func:`materialize` wrote in this process after ``since``.
+
+    The newest ``keep`` of them stay.  Call it when every result that reads
+    them has been written or collected.
+    """
+    jvm = spark.sparkContext._jvm
+    gone = _made[since : len(_made) - keep]
+    for path in gone:
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        _made.remove(path)
