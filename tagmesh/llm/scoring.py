@@ -38,6 +38,8 @@ ROWS = 4_096
 SHARED = 100_000
 #: Most documents that the softmax learns from, in how many parts and rounds.
 MAX_DOCS, PARTS, ROUNDS = 6_000, 8, 4
+#: Pieces in which the weights of all parts are averaged.
+PIECES = 16
 #: Distinct words that a task remembers before it starts anew.
 REMEMBERED = 1_000_000
 
@@ -184,12 +186,19 @@ def train_classes(docs: DataFrame, shared: SharedCounts, n_docs: int, id_col: st
             known = vocabulary.known()
             model = ClassModel(None if weights is None else weights.copy())
             model.step_through(model.features(numbers, place, known), known[2][numbers], 0.3 / (1 + turn), seed=turn)
-            return pa.table({"weights": pa.array([model.weights.tobytes()], pa.binary())})
+            pieces = [piece.tobytes() for piece in np.split(model.weights.ravel(), PIECES)]
+            return pa.table({"piece": pa.array(range(PIECES), pa.int32()), "weights": pa.array(pieces, pa.binary())})
 
-        found = sample.groupBy("part").applyInArrow(learn, "weights binary").collect()
+        def average(table):
+            mean = np.mean([np.frombuffer(w.as_py(), np.float32) for w in table["weights"]], axis=0)
+            return pa.table({"piece": table["piece"][:1], "weights": pa.array([mean.tobytes()], pa.binary())})
+
+        # The means are taken piece by piece in tasks, so one model comes back, not one for each part.
+        columns = "piece int, weights binary"
+        found = sample.groupBy("part").applyInArrow(learn, columns).groupBy("piece").applyInArrow(average, columns).collect()
         if not found:
             return ClassModel()
-        weights = np.mean([np.frombuffer(r[0], np.float32).reshape(4, ROWS, CLASSES) for r in found], axis=0)
+        weights = np.frombuffer(b"".join(w for _, w in sorted(found)), np.float32).reshape(4, ROWS, CLASSES)
     return ClassModel(weights)
 
 
