@@ -21,33 +21,54 @@ from tagmesh.sources.tables import materialize, read_table
 LEAST_LANGUAGE_SCORE = 0.35
 
 
+def _set_apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``own_`` before each column's name, so that no result column can clash."""
+    return docs.toDF(*[f"own_{c}" for c in docs.columns])
+
+
+def _restored(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their own names."""
+    return found.select(*[F.col(f"`own_{c}`").alias(c) for c in docs.columns])
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier takes for good ones."""
+    """Documents that the quality classifier takes for good ones; those without text are judged too."""
     model = train_quality(docs, read_table(spark, data_dir, "labels"))
-    return score_quality(docs, model, carry=docs.columns).where("predicted = 1").select(docs.columns)
+    own = _set_apart(docs)
+    return _restored(score_quality(own, model, "own_text", carry=own.columns).where("predicted = 1"), docs)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents written in one of the languages that the corpus names."""
-    found = add_languages(docs, train_languages(docs), carry=docs.columns)
-    return found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(docs.columns)
+    """Documents written in one of the languages that the corpus names.
+
+    Documents without a letter go, and so do all if no document names its language.
+    """
+    own = _set_apart(docs)
+    found = add_languages(own, train_languages(docs), "own_text", carry=own.columns)
+    return _restored(found.where((F.col("lang_pred") != "und") & (F.col("score") >= LEAST_LANGUAGE_SCORE)), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates, and every document without an id."""
     return drop_near_duplicates(docs)
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = add_leaks(docs, read_table(spark, data_dir, "benchmark"), carry=docs.columns)
-    return found.where(F.size("leaks") == 0).select(docs.columns)
+    own = _set_apart(docs)
+    found = add_leaks(own, read_table(spark, data_dir, "benchmark"), "own_text", carry=own.columns)
+    return _restored(found.where(F.size("leaks") == 0), docs)
 
 
 def take_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the mix of sources takes, with their words taken (``taken``), repeats counted."""
-    taken = mix_sources(docs).where("taken > 0").select(F.col("doc_id").alias("mixed_id"), "size", "target", "taken")
-    return docs.join(taken, docs.doc_id == taken.mixed_id).drop("mixed_id")
+    """Documents that the mix of sources takes, with their words taken (``taken``), repeats counted.
+
+    ``size``, ``target`` and ``taken`` replace columns of those names.  Rows
+    are numbered first, so repeated or missing ids do no harm.
+    """
+    numbered = materialize(docs.withColumn("document_row", F.monotonically_increasing_id()), "mix-documents")
+    taken = mix_sources(numbered, carry=["document_row"]).where("taken > 0").select("document_row", "size", "target", "taken")
+    return numbered.drop("size", "target", "taken").join(taken, "document_row").drop("document_row")
 
 
 STAGES = [

@@ -156,7 +156,7 @@ def add_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", carry=(
             return [[[dict(zip(fields, leak)) for leak in index.leaks(t)] for t in texts]]
 
         name = f"_leaks{k}"
-        docs = map_texts(docs, text_col, leaks, f"{name} {LEAKS}", [*(docs.columns if found else {*carry, text_col}), *found])
+        docs = map_texts(docs, text_col, leaks, f"{name} {LEAKS}", docs.columns if found else list({*carry, text_col}))
         found.append(name)
     return docs.select(*carry, F.concat(*found).alias("leaks"))
 

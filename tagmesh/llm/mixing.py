@@ -58,15 +58,17 @@ def source_targets(sizes: DataFrame, weights=(5, 2, 1), share: float = 1.5, max_
 def mix_sources(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
     quality: Column | None = None, weights=(5, 2, 1), share: float = 1.5, max_epochs: float = 2.0, seed: int = 7,
+    carry=(),
 ) -> DataFrame:
-    """``(id_col, size, source_size, target, taken)`` for every row of ``docs``.
+    """``(id_col, size, source_size, target, taken, *carry)`` for every row of ``docs``.
 
     ``size`` counts the words of the whole text (null: 0) and ``taken`` the
     words that the mix takes, repeats counted; 0 leaves the document out.
     ``quality`` is a weight per document, held to 0.01 to 1 (null: 0.01), by
     default the share of letters in the text.  Draws depend on id and
     seed alone, so reruns agree.  Rows without a source form one of their own.
-    Rows that repeat an id are taken one after the other.
+    Rows that repeat an id are taken one after the other.  ``carry`` names
+    further columns to return, such as a row number that tells such rows apart.
     """
     quality = letter_share(text_col) if quality is None else quality
     draw = (F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) + 0.5) / float(1 << 53)
@@ -76,6 +78,7 @@ def mix_sources(
             F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("source_name"),
             F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(WORD)).cast("bigint").alias("size"),
             (-F.log(draw) / F.greatest(F.least(F.coalesce(quality, F.lit(0.0)), F.lit(1.0)), F.lit(0.01))).alias("key"),
+            *carry,
         ).withColumn("cell", F.least(F.floor((1 - F.exp(-F.col("key"))) * 65536), F.lit(65535)).cast("int"))
         .withColumn("row", F.shiftright("cell", 8)), "document-sizes")
     cells = materialize(sized.groupBy(*SOURCE, "row", "cell").agg(F.sum("size").alias("words")), "mixing-cells")
@@ -96,7 +99,7 @@ def mix_sources(
         .withColumn("before", F.col("start") + F.coalesce(F.sum("size").over(in_cell), F.lit(0)))
         .select(F.col("id").alias(id_col), "size", "source_size", "target",
                 (epochs * F.col("size") + F.greatest(F.least(left - F.col("before"), F.col("size")), F.lit(0)))
-                .cast("bigint").alias("taken")))
+                .cast("bigint").alias("taken"), *carry))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,9 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 4, tables: int = 3) ->
     """Pairs ``(a, b)`` of ids whose fingerprints differ in 1 to ``max_bits`` bits.
 
     ``prints`` holds ``(id, fingerprint)`` with each fingerprint once.  A pair
-    found in several tables comes as often.
+    found in several tables comes as often.  ``tables`` changes the cost, not
+    the result: a segment of ``64 / tables`` bits should tell most fingerprints
+    apart, so 3 suit millions of distinct ones and 2 suit billions.
     """
     lookups = _lookups(max_bits, tables)
     ask = F.array(*[F.struct(F.lit(t).alias("t"), F.lit(_signed(m)).alias("m"), F.lit(_signed(f)).alias("f"))
