@@ -14,31 +14,19 @@ ISO_INSTANT = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def single_object(text: Column, wrapped: Column | None = None) -> tuple[Column, Column]:
-    """``(readable, value)`` for text that must hold exactly one JSON object.
-
-    The parser stops after the first value, so ``{..}{..}`` would pass a
-    plain parse.  Wrapping the text in ``[ ]`` makes two objects, trailing
-    text or a byte-order mark a syntax error; the object must also be the
-    only element and the text must begin with ``{`` and end with ``}``.
-    ``wrapped`` is the already parsed ``[text]``, if there is one.
-    """
-    if wrapped is None:
-        wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    value = F.try_variant_get(wrapped, "$[0]", "variant")
-    readable = (
-        wrapped.isNotNull()
-        & value.isNotNull()
-        & F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-        & text.rlike(r"\A\s*\{")
-        & text.rlike(r"\}\s*\z")
-    )
-    return F.coalesce(readable, F.lit(False)), F.when(readable, value)
+#: Stands behind the text in the parsed list; only a text that is one whole value leaves it there.
+END_MARK = "end of text"
 
 
 def with_single_object(df: DataFrame, text: Column, readable: str = "__readable",
                        value: str = "__v") -> DataFrame:
-    """Add columns ``readable`` and ``value`` (see ``single_object``), parsing each text once.
+    """Add ``readable`` and ``value`` for text that must hold exactly one JSON object, parsing it once.
+
+    The parser stops after the first value, so ``{..}{..}`` would pass a
+    plain parse.  The text is parsed as the first element of a list that ends
+    with :data:`END_MARK`: two objects or trailing text are a syntax error, and
+    a text that closes the list itself leaves no mark in second place.  It must
+    also begin with ``{`` and end with ``}``.
 
     The parse comes out of a one-element ``inline``.  Catalyst does not push
     a filter below a generator when the filter reads its output, so a later
@@ -47,10 +35,16 @@ def with_single_object(df: DataFrame, text: Column, readable: str = "__readable"
     reference).  Everything after the parse is cheap lookups into the
     binary variant.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    staged = df.select("*", F.inline(F.array(F.struct(wrapped.alias("__wrapped")))))
-    ok, v = single_object(text, F.col("__wrapped"))
-    return staged.withColumn(readable, ok).withColumn(value, v).drop("__wrapped")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{END_MARK}"]')))
+    staged = df.select("*", F.inline(F.array(F.struct(listed.alias("__listed")))))
+    single = (
+        (F.try_variant_get("__listed", "$[1]", "string") == END_MARK)
+        & F.try_variant_get("__listed", "$[2]", "variant").isNull()
+        & text.rlike(r"\A\s*\{")
+        & text.rlike(r"\}\s*\z")
+    )
+    return staged.withColumn(readable, F.coalesce(single, F.lit(False))).withColumn(
+        value, F.when(F.col(readable), F.try_variant_get("__listed", "$[0]", "variant"))).drop("__listed")
 
 
 def vtype(v: Column) -> Column:

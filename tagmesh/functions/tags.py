@@ -39,7 +39,7 @@ def valid_lower_tags(texts: Column) -> Column:
 
 def tag_set(tags: Column) -> Column:
     """Lower-cased, de-duplicated tags sorted by code point."""
-    return F.array_sort(F.array_distinct(F.transform(tags, lambda t: F.lower(t))))
+    return F.sort_array(F.array_distinct(F.transform(tags, lambda t: F.lower(t))))
 
 
 def tag_pairs(tags: Column) -> Column:
@@ -73,7 +73,7 @@ def normalise_search_tag(tag: Column) -> Column:
 
 def normalise_search_tag_py(tag: str) -> str:
     """Python twin of :func:`normalise_search_tag` for scalar parameters."""
-    t = tag.strip()
+    t = tag.strip(" \t\n\x0b\f\r")  # what \s stands for above
     if t.startswith("#"):
         t = t[1:]
     return t.lower()

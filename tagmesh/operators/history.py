@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagmesh.functions.timecols import RETENTION_SECONDS, utc_day
+from tagmesh.sources.tables import existing_paths
 
 KEY = ["window_start", "tag_a", "tag_b"]
 HISTORY_COLUMNS = ["window_start", "tag_a", "tag_b", "n", "written_at", "day"]
@@ -121,9 +122,7 @@ class HistoryStore:
 
     def create_if_absent(self) -> "HistoryStore":
         """Create the (empty) table if the folder holds none yet."""
-        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        if not fs.exists(jvm_path):
+        if not existing_paths(self.spark, self.path):
             empty = self.spark.createDataFrame([], HISTORY_DDL)
             empty.write.partitionBy("day").mode("append").parquet(self.path)
         return self
@@ -133,11 +132,11 @@ class HistoryStore:
 
         ``organize`` range-partitions large appends by (day, window_start)
         first, so each task writes one or two days in a few large files
-        instead of one small file per day per task.
+        instead of one small file per day per task.  Small appends are
+        gathered by day, so a micro-batch adds about one file to each.
         """
         rows = rows.select(*HISTORY_COLUMNS)
-        if organize:
-            rows = rows.repartitionByRange("day", "window_start")
+        rows = rows.repartitionByRange("day", "window_start") if organize else rows.hint("rebalance", F.col("day"))
         rows.write.partitionBy("day").mode("append").parquet(self.path)
 
     def upsert(self, counts: DataFrame, written_at, organize: bool = False) -> None:
@@ -150,15 +149,7 @@ class HistoryStore:
 
     def day_paths(self, days) -> list[str]:
         """Folders of the given days that exist in the appended part of the store."""
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        out = []
-        for d in days:
-            path = f"{self.path}/day={d.isoformat()}"
-            hp = jvm.org.apache.hadoop.fs.Path(path)
-            if hp.getFileSystem(conf).exists(hp):
-                out.append(path)
-        return out
+        return [path for d in days for path in existing_paths(self.spark, f"{self.path}/day={d.isoformat()}")]
 
     def raw(self, days=None) -> DataFrame:
         """All stored versions, or only those of the given ``days``.

@@ -41,14 +41,8 @@ def messages_from_raw_tags(posts: DataFrame, raw_tags: str = "raw_tags") -> Data
     A null list, or a null text anywhere in it, drops the whole post.
     """
     raw = F.col(raw_tags)
-    usable = raw.isNotNull() & ~F.exists(raw, lambda t: t.isNull())
-    tags = valid_lower_tags(raw)
-    return (
-        posts.where(usable)
-        .withColumn("tags", tags)
-        .where(F.size("tags") > 0)
-        .drop(raw_tags)
-    )
+    usable = ~F.exists(raw, lambda t: t.isNull()) & F.exists(raw, lambda t: is_valid_tag(t))
+    return posts.where(usable).withColumn("tags", valid_lower_tags(raw)).drop(raw_tags)
 
 
 def tweet_messages(tweets: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagmesh.functions.tags import normalise_search_tag_py
+from tagmesh.functions.tags import canonical_pair, normalise_search_tag_py
 from tagmesh.functions.timecols import days_between, parse_bound_py, utc_day
 from tagmesh.operators.history import current_rows
 from tagmesh.operators.ranking import global_position, global_top, top_within
@@ -49,7 +49,7 @@ def rank_partners(partners: DataFrame) -> DataFrame:
 
 def _ranked_partners(rows: DataFrame, partner: Column) -> DataFrame:
     totals = rows.groupBy(partner.alias("tag")).agg(F.sum("n").cast("bigint").alias("n"))
-    return global_position(totals, partner_order(), "rank")
+    return rank_partners(totals)
 
 
 def search_partners(history: DataFrame, tag: str, start, end) -> DataFrame:
@@ -70,8 +70,8 @@ def cooccurring_tags(history: DataFrame, tag: str, start, end) -> DataFrame:
 
 def pair_timeline(history: DataFrame, x: str, y: str, start=None, end=None) -> DataFrame:
     """One pair's current counts, newest first, numbered by ``position``."""
-    a, b = sorted([x.lower(), y.lower()])
-    rows = in_range(history.where((F.col("tag_a") == a) & (F.col("tag_b") == b) & F.lit(a != b)), start, end)
+    a, b = canonical_pair(F.lit(x), F.lit(y))
+    rows = in_range(history.where((F.col("tag_a") == a) & (F.col("tag_b") == b) & (a != b)), start, end)
     cur = current_rows(rows)
     return global_position(cur.select("window_start", "n"), [F.col("window_start").desc()], "position")
 
@@ -97,6 +97,12 @@ def partner_totals(history: DataFrame) -> DataFrame:
     )
 
 
+def _pair_sums(history: DataFrame, start, end) -> DataFrame:
+    """Each pair's summed current count over the range."""
+    cur = current_rows(in_range(history, start, end))
+    return cur.groupBy("tag_a", "tag_b").agg(F.sum("n").cast("bigint").alias("n"))
+
+
 def both_sides(cur: DataFrame) -> DataFrame:
     """Each pair row as two directed rows ``(tag, partner, n)``."""
     sides = F.array(
@@ -108,25 +114,19 @@ def both_sides(cur: DataFrame) -> DataFrame:
 
 def top_partners_all_tags(history: DataFrame, start, end, k: int = 5) -> DataFrame:
     """For every tag, its ``k`` strongest partners over the range."""
-    cur = current_rows(in_range(history, start, end))
-    totals = both_sides(cur).groupBy("tag", "partner").agg(F.sum("n").cast("bigint").alias("n"))
-    return top_within(totals, ["tag"], [F.col("n").desc(), F.col("partner").asc()], k).select(
+    return top_within(both_sides(_pair_sums(history, start, end)), ["tag"], [F.col("n").desc(), F.col("partner").asc()], k).select(
         "tag", "rank", "partner", "n"
     )
 
 
 def tag_partner_counts(history: DataFrame, start, end) -> DataFrame:
     """Per tag: distinct partners and summed co-occurrence over the range."""
-    cur = current_rows(in_range(history, start, end))
-    per_partner = both_sides(cur).groupBy("tag", "partner").agg(F.sum("n").alias("n"))
-    return per_partner.groupBy("tag").agg(
+    return both_sides(_pair_sums(history, start, end)).groupBy("tag").agg(
         F.count(F.lit(1)).alias("n_partners"), F.sum("n").cast("bigint").alias("n")
     )
 
 
 def global_top_pairs(history: DataFrame, start, end, k: int = 100) -> DataFrame:
     """The ``k`` pairs with the largest summed count over the range."""
-    cur = current_rows(in_range(history, start, end))
-    totals = cur.groupBy("tag_a", "tag_b").agg(F.sum("n").cast("bigint").alias("n"))
     order = [F.col("n").desc(), F.col("tag_a").asc(), F.col("tag_b").asc()]
-    return global_top(totals, order, k).select("rank", "tag_a", "tag_b", "n")
+    return global_top(_pair_sums(history, start, end), order, k).select("rank", "tag_a", "tag_b", "n")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagmesh.functions.timecols import utc_day, window_start
-from tagmesh.operators.history import current_rows
 from tagmesh.operators.pairs import explode_pairs
 from tagmesh.operators.search import both_sides
 
@@ -43,21 +42,14 @@ def count_min_pair_counts(messages: DataFrame, epsilon: float = 1e-4, depth: int
     Output: one row per day and pair seen, ``(window_start, tag_a, tag_b, n)``.
     """
     width = math.ceil(math.e / epsilon)
-    occ = _day_occurrences(messages)
+    # Counted first, so a pair reaches the sketch once a day, not at each occurrence.
+    counts = _day_occurrences(messages).groupBy("window_start", "tag_a", "tag_b").agg(F.count(F.lit(1)).alias("n"))
     rows = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("row")
-
-    def bucket(c):
-        return F.pmod(F.xxhash64(F.col("row"), F.col("tag_a"), F.col("tag_b")), F.lit(width))
-
-    sketch = (
-        occ.select("window_start", "tag_a", "tag_b", rows)
-        .groupBy("window_start", "row", bucket(None).alias("bucket"))
-        .agg(F.count(F.lit(1)).alias("cell"))
-    )
-    pairs = occ.select("window_start", "tag_a", "tag_b").distinct()
-    probes = pairs.select("window_start", "tag_a", "tag_b", rows).withColumn("bucket", bucket(None))
+    bucket = F.pmod(F.xxhash64("row", "tag_a", "tag_b"), F.lit(width))
+    probes = counts.select("*", rows).withColumn("bucket", bucket)
+    sketch = probes.groupBy("window_start", "row", "bucket").agg(F.sum("n").alias("cell"))
     return (
-        probes.join(sketch, ["window_start", "row", "bucket"])
+        probes.drop("n").join(sketch, ["window_start", "row", "bucket"])
         .groupBy("window_start", "tag_a", "tag_b")
         .agg(F.min("cell").alias("n"))
     )
@@ -81,19 +73,12 @@ def heavy_pairs(messages: DataFrame, phi: float = 0.001, epsilon: float = 1e-4)
     ).select("day", "tag_a", "tag_b", "n")
 
 
-def approx_partner_counts(history: DataFrame, rsd: float = 0.01, exact_below: int = 150) -> DataFrame:
-    """Distinct partners per tag: HyperLogLog++ for high-degree tags, exact otherwise.
+def partner_counts(history: DataFrame) -> DataFrame:
+    """Distinct partners per tag over the whole history, exactly.
 
-    Tags whose estimate is below ``exact_below`` get an exact distinct count,
-    so small degrees are exact while a hot tag costs one fixed-size sketch.
+    A stored key never goes away, so the distinct pairs need no resolved
+    counts; each is mirrored after that and counted per tag, which takes one
+    pass and one number of state per tag.
     """
-    sides = both_sides(current_rows(history)).select("tag", "partner")
-    est = sides.groupBy("tag").agg(F.approx_count_distinct("partner", rsd).alias("est"))
-    small = est.where(F.col("est") < exact_below).select("tag")
-    exact = (
-        sides.join(small, "tag", "left_semi").distinct()
-        .groupBy("tag").agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return est.join(exact, "tag", "left").select(
-        "tag", F.coalesce("exact", "est").cast("bigint").alias("n_partners")
-    )
+    pairs = history.where("tag_a <> tag_b").select("tag_a", "tag_b").distinct()
+    return both_sides(pairs.withColumn("n", F.lit(1))).groupBy("tag").agg(F.count(F.lit(1)).alias("n_partners"))

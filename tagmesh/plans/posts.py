@@ -11,7 +11,7 @@ from tagmesh.functions.tags import normalise_search_tag_py, tag_set
 from tagmesh.functions.timecols import parse_bound_py
 from tagmesh.operators import messages as msg
 from tagmesh.operators import pairs, sketches
-from tagmesh.operators.history import HistoryStore
+from tagmesh.operators.history import HistoryStore, scan_history
 from tagmesh.operators.ranking import global_position
 from tagmesh.sources.feeds import encode_messages
 from tagmesh.sources.tables import fresh_dir, read_table
@@ -89,11 +89,14 @@ def publish_tag_messages(spark, data_dir, target: str | None = None):
 
 
 def cooccurring_tags_from_posts(spark, data_dir, tag="meraipa",
-                                start="2025-03-01", end="2025-04-01"):
-    """Partners of a tag counted straight from tweets in ``[start, end)``."""
+                                start=None, end=None):
+    """Partners of a tag counted straight from tweets in ``[start, end)``; a missing bound is open."""
     t = normalise_search_tag_py(tag)
-    lo, hi = parse_bound_py(start), parse_bound_py(end)
-    m = messages(spark, data_dir).where((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))
+    m = messages(spark, data_dir).where("ts is not null")
+    if start is not None:
+        m = m.where(F.col("ts") >= F.lit(parse_bound_py(start)))
+    if end is not None:
+        m = m.where(F.col("ts") < F.lit(parse_bound_py(end)))
     sets = m.select(tag_set(F.col("tags")).alias("tags")).where(F.array_contains("tags", t))
     partners = sets.select(F.explode(F.array_remove("tags", t)).alias("tag"))
     totals = partners.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
@@ -117,12 +120,12 @@ def approx_pair_counts(spark, data_dir, epsilon=0.0001):
 
 def backfill_pair_history(spark, data_dir, window="1 second",
                           written_at: dt.datetime | None = None, store_path: str | None = None):
-    """Backfill a day-partitioned history table from tweets; returns the rows written."""
+    """Backfill a day-partitioned history table from tweets; returns what a reader then sees of it."""
     written_at = written_at or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     store = HistoryStore(spark, store_path or fresh_dir(spark, "pair_history")).create_if_absent()
     counts = pairs.pair_counts(messages(spark, data_dir), window)
     store.upsert(counts, written_at, organize=True)
-    return store.raw().where(F.col("written_at") == F.lit(written_at).cast("timestamp"))
+    return scan_history(store.raw().where(F.col("written_at") == F.lit(written_at).cast("timestamp")))
 
 
 def upsert_history(spark, data_dir, window="1 second",

@@ -12,10 +12,8 @@ from tagmesh.operators.components import components_with_stats
 from tagmesh.sources.feeds import encode_ranked_pairs
 from tagmesh.sources.tables import fresh_dir, read_table
 
-# Defaults for the searches: the range covers the whole stored history.
+# Searches cover the whole stored history unless they are given bounds.
 SEARCH_TAG = "meraipa"
-RANGE_START = "2024-11-01"
-RANGE_END = "2025-04-01"
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +65,7 @@ def trending_pairs(spark, data_dir, k=5):
     return ranking.trending_pairs(current(spark, data_dir).select("window_start", "tag_a", "tag_b", "n"), k)
 
 
-def global_top_pairs(spark, data_dir, start=RANGE_START, end=RANGE_END, k=100):
+def global_top_pairs(spark, data_dir, start=None, end=None, k=100):
     """Most frequent pairs over the range."""
     return search.global_top_pairs(history(spark, data_dir), start, end, k)
 
@@ -85,17 +83,17 @@ def compact_pair_history(spark, data_dir, as_of="2025-03-01T00:00:00Z", target:
     )
 
 
-def search_partners(spark, data_dir, tag=SEARCH_TAG, start=RANGE_START, end=RANGE_END):
+def search_partners(spark, data_dir, tag=SEARCH_TAG, start=None, end=None):
     """Partners stored after ``tag``, as the coded search."""
     return search.search_partners(history(spark, data_dir), tag, start, end)
 
 
-def cooccurring_tags(spark, data_dir, tag="#Meraipa", start=RANGE_START, end=RANGE_END):
+def cooccurring_tags(spark, data_dir, tag="#Meraipa", start=None, end=None):
     """Partners of a normalised tag on either side of the pair."""
     return search.cooccurring_tags(history(spark, data_dir), tag, start, end)
 
 
-def pair_timeline(spark, data_dir, x="sotre", y="meraipa", start=RANGE_START, end=RANGE_END):
+def pair_timeline(spark, data_dir, x="sotre", y="meraipa", start=None, end=None):
     """One pair's counts, newest first."""
     return search.pair_timeline(history(spark, data_dir), x, y, start, end)
 
@@ -115,19 +113,19 @@ def partner_totals(spark, data_dir):
     return search.partner_totals(history(spark, data_dir))
 
 
-def top_partners_all_tags(spark, data_dir, start=RANGE_START, end=RANGE_END, k=5):
+def top_partners_all_tags(spark, data_dir, start=None, end=None, k=5):
     """Every tag's ``k`` strongest partners."""
     return search.top_partners_all_tags(history(spark, data_dir), start, end, k)
 
 
-def tag_partner_counts(spark, data_dir, start=RANGE_START, end=RANGE_END):
+def tag_partner_counts(spark, data_dir, start=None, end=None):
     """Distinct partners and total co-occurrence per tag."""
     return search.tag_partner_counts(history(spark, data_dir), start, end)
 
 
 def approx_partner_counts(spark, data_dir):
-    """Distinct partners per tag, sketched for high degrees."""
-    return sketches.approx_partner_counts(history(spark, data_dir))
+    """Distinct partners per tag over the whole history."""
+    return sketches.partner_counts(history(spark, data_dir))
 
 
 def trending_clusters(spark, data_dir, k=5, min_count=1):
@@ -143,7 +141,7 @@ def trending_clusters(spark, data_dir, k=5, min_count=1):
     )
 
 
-def tag_components(spark, data_dir, start=RANGE_START, end=RANGE_END, min_count=2):
+def tag_components(spark, data_dir, start=None, end=None, min_count=2):
     """Connected groups of the whole co-occurrence graph over the range."""
     cur = hist.current_rows(search.in_range(history(spark, data_dir), start, end))
     edges = cur.groupBy("tag_a", "tag_b").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
@@ -182,7 +180,6 @@ SELECT tag_b AS tag, CAST(sum(n) AS BIGINT) AS n,
        row_number() OVER (ORDER BY sum(n) DESC, tag_b) AS rank
 FROM (""" + CURRENT_HISTORY_SQL + r""")
 WHERE tag_a = 'meraipa'
-  AND window_start BETWEEN TIMESTAMPTZ '2024-11-01 00:00:00+00' AND TIMESTAMPTZ '2025-04-01 00:00:00+00'
 GROUP BY tag_b
 """
 
@@ -190,8 +187,7 @@ COOCCURRING_TAGS_SQL = r"""
 SELECT tag, CAST(sum(n) AS BIGINT) AS n, row_number() OVER (ORDER BY sum(n) DESC, tag) AS rank
 FROM (SELECT CASE WHEN tag_a = 'meraipa' THEN tag_b ELSE tag_a END AS tag, n
       FROM (""" + CURRENT_HISTORY_SQL + r""")
-      WHERE (tag_a = 'meraipa' OR tag_b = 'meraipa')
-        AND window_start BETWEEN TIMESTAMPTZ '2024-11-01 00:00:00+00' AND TIMESTAMPTZ '2025-04-01 00:00:00+00')
+      WHERE (tag_a = 'meraipa' OR tag_b = 'meraipa'))
 GROUP BY tag
 """
 

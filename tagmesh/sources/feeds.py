@@ -74,17 +74,18 @@ def ranked_pair_json():
     ))
 
 
-def volume_json():
+def volume_json(n_messages: str = "n_messages"):
     """JSON of a window's message count: window_start (ISO UTC), n_messages."""
     return F.to_json(F.struct(
         iso_utc(F.col("window_start")).alias("window_start"),
-        F.col("n_messages").cast("bigint").alias("n_messages"),
+        F.col(n_messages).cast("bigint").alias("n_messages"),
     ))
 
 
 def message_json():
-    """JSON of a tag message: hashtags (in order, repeats kept), post_id, ts."""
-    return F.to_json(F.struct(F.col("tags").alias("hashtags"), "post_id", iso_utc(F.col("ts")).alias("ts")))
+    """JSON of a tag message: hashtags (in order, repeats kept), post_id, ts; missing values as null."""
+    return F.to_json(F.struct(F.col("tags").alias("hashtags"), "post_id", iso_utc(F.col("ts")).alias("ts")),
+                     {"ignoreNullFields": "false"})
 
 
 def encode_ranked_pairs(ranked: DataFrame) -> DataFrame:

@@ -37,6 +37,13 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), "tagmesh", label, uuid.uuid4().hex)
 
 
+def existing_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Files or folders that match ``pattern``; empty if there are none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder in the shared folder and read it back.
 

@@ -1,11 +1,9 @@
 """Streaming jobs.
 
-Every job is a ``readStream`` source, the same column operators the batch
-jobs use, and a stateful aggregation in *update* mode whose changed rows are
-handled in ``foreachBatch``.  Update mode re-emits a window's new totals
-whenever it changes, so writes are versions of a key and readers keep the
-latest one; a replayed batch writes the same versions again.  Watermarks
-bound the state kept on executors.
+Every job is a ``readStream`` source whose micro-batches go through the same
+column operators as the batch jobs.  A batch stores only what it adds to each
+window; readers sum over batches.  So no record comes too late to count, no
+state grows on the executors, and a replayed batch overwrites its own part.
 """
 
 from __future__ import annotations
@@ -16,17 +14,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import Window
 
 from tagmesh.functions.tags import tag_pairs, tag_set
 from tagmesh.functions.timecols import duration_seconds, utc_day, window_start
 from tagmesh.operators.components import components_with_stats
-from tagmesh.operators.history import HistoryStore, scan_history
-from tagmesh.operators.ranking import pair_order, rank_pairs, top_within
+from tagmesh.operators.history import HistoryStore
+from tagmesh.operators.ranking import pair_order, rank_pairs, rank_within, top_within
 from tagmesh.sources.archive import archive_messages, parse_lines
 from tagmesh.sources.feeds import (
     MESSAGES_TOPIC, PAIRS_TOPIC, TRENDING_TOPIC, VOLUME_TOPIC, message_json, ranked_pair_json, volume_json,
 )
 from tagmesh.sources.records import RECORD_DDL, decode_records
+from tagmesh.sources.tables import existing_paths
 from tagmesh.streaming.sinks import publish, read_published
 
 
@@ -86,124 +86,121 @@ def quarantine_records(decoded: DataFrame, folder: str, checkpoint: str, availab
                 available_now, checkpoint, wait)
 
 
+class BatchCounts:
+    """Counts per window and pair, stored as what each micro-batch adds.
+
+    Rows ``(window_start, tag_a, tag_b, n)`` lie under ``day=<utc day>/batch=<id>``.
+    Replaying a batch overwrites its folders; totals are sums over batches.
+    Rows without tags count messages.
+    """
+
+    DDL = "window_start TIMESTAMP, tag_a STRING, tag_b STRING, n BIGINT, day DATE, batch BIGINT"
+    KEY = ["window_start", "tag_a", "tag_b"]
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def write_batch(self, occurrences: DataFrame, batch_id: int) -> None:
+        """Count one micro-batch's ``(window_start, tag_a, tag_b)`` rows and store the counts."""
+        counts = occurrences.groupBy(*self.KEY).agg(F.count(F.lit(1)).alias("n"))
+        self._write(counts.withColumn("day", utc_day(F.col("window_start"))).withColumn("batch", F.lit(batch_id)), self.path)
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        (rows.hint("rebalance", F.col("day")).write.partitionBy("day", "batch").mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").parquet(path))
+
+    def raw(self, day_paths: list[str] | None = None) -> DataFrame:
+        """What every batch added, over all days or only those in the given folders."""
+        paths = existing_paths(self.spark, self.path) if day_paths is None else day_paths
+        if not paths:
+            return self.spark.createDataFrame([], self.DDL)
+        return self.spark.read.schema(self.DDL).option("basePath", self.path).parquet(*paths)
+
+    def totals(self) -> DataFrame:
+        """Counts per window and pair over all batches."""
+        return self._summed(self.raw().where(F.col("tag_a").isNotNull()))
+
+    def changed(self, batch_id: int) -> DataFrame:
+        """Totals, up to ``batch_id``, of the windows that this batch added to.
+
+        Opens only the days that hold such windows.
+        """
+        days = [os.path.dirname(p) for p in existing_paths(self.spark, f"{self.path}/day=*/batch={batch_id}")]
+        rows = self.raw(days)
+        windows = rows.where(F.col("batch") == batch_id).select("window_start").distinct()
+        return self._summed(rows.where(F.col("batch") <= batch_id).join(windows, "window_start", "left_semi"))
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.KEY).agg(F.sum("n").alias("n"))
+
+    def compact(self, target: str) -> "BatchCounts":
+        """Write the counts to the new folder ``target`` with all batches but the newest merged.
+
+        The newest may still be replayed, so it stays apart.  The job can go on
+        with the compacted copy; the source is only read.
+        """
+        rows = self.raw()
+        newest = rows.agg(F.max("batch")).first()[0]
+        merged = rows.withColumn("batch", F.when(F.col("batch") < newest, F.lit(-1)).otherwise(F.col("batch")))
+        self._write(merged.groupBy(*self.KEY, "day", "batch").agg(F.sum("n").alias("n")), target)
+        return BatchCounts(self.spark, target)
+
+
 class CooccurrenceJob:
     """The live job: per one-second arrival window, count messages and pairs,
     rank pairs, publish the volume, pair-count and trending feeds (and, if
     asked, trending clusters) and append the counts to the pair history.
 
-    Counts reach the history as soon as a micro-batch changes them (each
-    write is a new version of the key).  Feeds carry each window once,
-    complete: a window is published in the batch whose watermark (largest
-    window seen minus ``delay``) passes its end.  The volume table records
-    which batch saw each window, so a restart recomputes the same watermark.
+    Each micro-batch publishes the windows it touched and writes their new
+    totals to the history.  If a later record adds to a window, it is published
+    again; the newest publication of a window holds.
 
-    Layout under ``out``: ``history/`` (day-partitioned), ``volume/``,
-    ``feeds/<topic>/``, ``quarantine/`` and ``checkpoints/``.
+    Layout under ``out``: ``counts/``, ``history/`` (both by day),
+    ``feeds/topic=<topic>/``, ``quarantine/`` and ``checkpoints/``.
     """
 
     CLUSTERS_TOPIC = "trending_clusters"
-
-    def __init__(self, spark: SparkSession, out: str, sink=None, window="1 second",
-                 delay="10 seconds", k: int = 5, clusters: bool = False, min_count: int = 1):
+    FIELDS = {
+        VOLUME_TOPIC: "n_messages BIGINT",
+        PAIRS_TOPIC: "rank BIGINT, tag_a STRING, tag_b STRING, n BIGINT",
+        TRENDING_TOPIC: "rank BIGINT, tag_a STRING, tag_b STRING, n BIGINT",
+        CLUSTERS_TOPIC: "tag STRING, cluster_id STRING, cluster_size BIGINT, cluster_weight BIGINT",
+    }
+
+    def __init__(self, spark: SparkSession, out: str, sink=None, window="1 second", k: int = 5,
+                 clusters: bool = False, min_count: int = 1):
         self.spark = spark
         self.out = out
         self.sink = sink or os.path.join(out, "feeds")
         self.window = window
-        self.window_us = duration_seconds(window) * 1_000_000
-        self.delay = delay
-        self.delay_us = duration_seconds(delay) * 1_000_000
         self.k = k
         self.clusters = clusters
         self.min_count = min_count
         self.store = HistoryStore(spark, os.path.join(out, "history"))
-        self.volumes = VersionedCounts(spark, os.path.join(out, "volume"), ["window_start"], value="n_messages")
-        self._seen_batch, self._seen_us = None, None
+        self.counts = BatchCounts(spark, os.path.join(out, "counts"))
 
-    # Watermark bookkeeping -------------------------------------------------
-
-    def _newest_through(self, batch_id: int):
-        """Newest window (micros) seen in batches up to ``batch_id``, or None.
-
-        Every window a batch touches has a message-count row in the volume
-        table, so after a restart the value is read back from there once;
-        later batches carry it forward in memory.
-        """
-        if self._seen_batch == batch_id:
-            return self._seen_us
-        return self.volumes.newest_us(through_batch=batch_id)
-
-    def _watermarks(self, batch_id: int, newest_us):
-        """Watermarks before and after ``batch_id`` (None until data is seen)."""
-        before_newest = self._newest_through(batch_id - 1) if batch_id > 0 else None
-        candidates = [v for v in (before_newest, newest_us) if v is not None]
-        after_newest = max(candidates) if candidates else None
-        self._seen_batch, self._seen_us = batch_id, after_newest
-        return self._shift(before_newest), self._shift(after_newest)
-
-    def _shift(self, newest_us):
-        """Watermark for a newest window (None stays None)."""
-        return None if newest_us is None else newest_us - self.delay_us
-
-    def final_watermark_us(self):
-        """Watermark after the last batch written."""
-        return self._shift(self.volumes.newest_us())
-
-    # Per-batch work --------------------------------------------------------
-
-    def _closed(self, df: DataFrame, lo_us, hi_us) -> DataFrame:
-        """Rows of windows whose end lies in ``(lo_us, hi_us]``."""
-        end = F.unix_micros("window_start") + F.lit(self.window_us)
-        cond = end <= F.lit(hi_us)
-        if lo_us is not None:
-            cond = cond & (end > F.lit(lo_us))
-        return df.where(cond)
-
-    def _days(self, lo_us, hi_us):
-        """UTC days that can hold windows ending in ``(lo_us, hi_us]``.
-
-        None on the first close, which may reach back over every day stored.
-        """
-        if lo_us is None:
-            return None
-        day_us = 86_400_000_000
-        first, last = (lo_us - self.window_us) // day_us, hi_us // day_us
-        return [dt.date(1970, 1, 1) + dt.timedelta(days=int(d)) for d in range(int(first), int(last) + 1)]
-
-    def _publish_closed(self, lo_us, hi_us, batch_id: int) -> None:
-        days = self._days(lo_us, hi_us)
-        volume = self._closed(self.volumes.current(days), lo_us, hi_us)
-        publish(volume.withColumn("value", volume_json()), self.sink, VOLUME_TOPIC, batch_id)
-        rows = self._closed(self.store.raw(days), lo_us, hi_us)
-        ranked = rank_pairs(scan_history(rows).select("window_start", "tag_a", "tag_b", "n"))
-        ranked = ranked.persist()
+    def _handle_batch(self, messages: DataFrame, batch_id: int) -> None:
+        self.counts.write_batch(_window_pairs(messages, self.window, "timestamp"), batch_id)
+        is_pair = F.col("tag_a").isNotNull()
+        ranked = rank_within(self.counts.changed(batch_id).withColumn("is_pair", is_pair),
+                             ["window_start", "is_pair"], pair_order()).persist()
         try:
-            publish(ranked.withColumn("value", ranked_pair_json()), self.sink, PAIRS_TOPIC, batch_id)
-            top = ranked.where(F.col("rank") <= self.k)
-            publish(top.withColumn("value", ranked_pair_json()), self.sink, TRENDING_TOPIC, batch_id)
+            # A window without pairs stores nothing.
+            self.store.upsert(ranked.where("is_pair"), dt.datetime.now(dt.timezone.utc))
+            topics = (F.when(~F.col("is_pair"), F.array(F.lit(VOLUME_TOPIC)))
+                      .when(F.col("rank") <= self.k, F.array(F.lit(PAIRS_TOPIC), F.lit(TRENDING_TOPIC)))
+                      .otherwise(F.array(F.lit(PAIRS_TOPIC))))
+            value = F.when(F.col("is_pair"), ranked_pair_json()).otherwise(volume_json("n"))
+            records = ranked.withColumn("value", value).select("window_start", F.explode(topics).alias("topic"), "value")
+            publish(records, self.sink, batch_id)
             if self.clusters:
-                groups = trending_clusters(top.where(F.col("n") >= self.min_count))
-                publish(groups.withColumn("value", F.to_json(F.struct("*"))), self.sink, self.CLUSTERS_TOPIC, batch_id)
+                top = ranked.where(F.col("is_pair") & (F.col("rank") <= self.k) & (F.col("n") >= self.min_count))
+                groups = trending_clusters(top)
+                publish(groups.select("window_start", F.lit(self.CLUSTERS_TOPIC).alias("topic"),
+                                      F.to_json(F.struct("*")).alias("value")), self.sink, batch_id)
         finally:
             ranked.unpersist()
 
-    def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            written_at = dt.datetime.now(dt.timezone.utc)
-            stats = batch.agg(
-                F.max(F.unix_micros("window_start")).alias("newest_us"),
-                F.count_if(F.col("tag_a").isNotNull()).alias("pair_rows"),
-            ).first()
-            self.volumes.write_batch(
-                batch.where(F.col("tag_a").isNull()).select("window_start", F.col("n").alias("n_messages")), batch_id)
-            if stats.pair_rows:  # a window without pairs stores nothing
-                self.store.upsert(batch.where(F.col("tag_a").isNotNull()), written_at)
-            before, after = self._watermarks(batch_id, stats.newest_us)
-            if after is not None and (before is None or after > before):
-                self._publish_closed(before, after, batch_id)
-        finally:
-            batch.unpersist()
-
     def start(self, records: DataFrame, available_now: bool = True) -> list[StreamingQuery]:
         """Start the counting query and the quarantine query on a record stream."""
         self.store.create_if_absent()
@@ -212,20 +209,11 @@ class CooccurrenceJob:
         q1 = quarantine_records(decoded, os.path.join(self.out, "quarantine"), os.path.join(ckpt, "quarantine"),
                                 available_now, wait=False)
         messages = decoded.where("ok").select("timestamp", "tags")
-        counts = (
-            _window_pairs(messages, self.window, "timestamp")
-            .withWatermark("window_start", self.delay)
-            .groupBy("window_start", "tag_a", "tag_b")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
-        q2 = _run(counts.writeStream.outputMode("update").foreachBatch(self._handle_batch),
-                  available_now, os.path.join(ckpt, "counts"), wait=False)
+        q2 = _run(messages.writeStream.foreachBatch(self._handle_batch), available_now, os.path.join(ckpt, "counts"), wait=False)
         if available_now:
             _await(q1, q2)  # both run side by side until the input is consumed
         return [q1, q2]
 
-    # Final views -----------------------------------------------------------
-
     def pair_ranks(self) -> DataFrame:
         """Current pair counts of every window, ranked."""
         return rank_pairs(self.store.current().select("window_start", "tag_a", "tag_b", "n"))
@@ -234,35 +222,15 @@ class CooccurrenceJob:
         return self.store.current()
 
     def volume(self) -> DataFrame:
-        """Messages per window, latest count of every window seen."""
-        return self.volumes.current()
+        """Messages per window."""
+        return self.counts.raw().where(F.col("tag_a").isNull()).groupBy("window_start").agg(F.sum("n").alias("n_messages"))
 
-    def _open(self, df: DataFrame) -> DataFrame:
-        wm = self.final_watermark_us()
-        if wm is None:
-            return df
-        return df.where(F.unix_micros("window_start") + F.lit(self.window_us) > F.lit(wm))
-
-    def published(self, topic: str) -> DataFrame:
-        try:
-            return read_published(self.spark, self.sink, topic)
-        except Exception:  # nothing published yet
-            return None
-
-    def trending(self) -> DataFrame:
-        """Published trending rows of closed windows, plus the still-open windows ranked now."""
-        cols = ["window_start", "rank", "tag_a", "tag_b", "n"]
-        open_top = self._open(self.pair_ranks()).where(F.col("rank") <= self.k).select(*cols)
-        done = self.published(TRENDING_TOPIC)
-        return open_top if done is None else done.select(*cols).unionByName(open_top)
-
-    def trending_clusters(self) -> DataFrame:
-        """Published clusters of closed windows, plus those of the still-open windows."""
-        cols = ["window_start", "tag", "cluster_id", "cluster_size", "cluster_weight"]
-        open_top = self._open(self.pair_ranks()).where((F.col("rank") <= self.k) & (F.col("n") >= self.min_count))
-        now = trending_clusters(open_top).select(*cols)
-        done = self.published(self.CLUSTERS_TOPIC)
-        return now if done is None else done.select(*cols).unionByName(now)
+    def feed(self, topic: str) -> DataFrame:
+        """The newest publication of every window in a feed, ``window_start`` first."""
+        records = read_published(self.spark, self.sink, topic, "window_start TIMESTAMP, value STRING")
+        newest = F.max("batch_id").over(Window.partitionBy("window_start"))
+        return records.withColumn("newest", newest).where("batch_id = newest").select(
+            "window_start", F.from_json("value", self.FIELDS[topic]).alias("record")).select("window_start", "record.*")
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.parquet(os.path.join(self.out, "quarantine"))
@@ -275,117 +243,30 @@ def trending_clusters(top: DataFrame) -> DataFrame:
                         F.col("size").alias("cluster_size"), F.col("weight").alias("cluster_weight"))
 
 
-class VersionedCounts:
-    """Window counts kept as versions ``(key…, value, batch)``; readers keep the latest.
-
-    Rows are appended under ``day=<utc day>/batch=<id>``.  A replayed batch
-    appends the same versions again, which read back as one.  Readers can
-    open only the days they need.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, key: list[str], value: str = "n"):
-        self.spark, self.path, self.key, self.value = spark, path, key, value
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("day", utc_day(F.col("window_start")))
-         .withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .write.partitionBy("day", "batch").mode("append").parquet(self.path))
-
-    def current(self, days=None) -> DataFrame:
-        """Latest value per key, over all days or only ``days``."""
-        if days is None:
-            raw = self.spark.read.parquet(self.path)
-        else:
-            jvm = self.spark._jvm
-            conf = self.spark._jsc.hadoopConfiguration()
-            paths = []
-            for d in days:
-                p = f"{self.path}/day={d.isoformat()}"
-                hp = jvm.org.apache.hadoop.fs.Path(p)
-                if hp.getFileSystem(conf).exists(hp):
-                    paths.append(p)
-            if not paths:
-                return self.spark.read.parquet(self.path).limit(0).groupBy(*self.key).agg(
-                    F.max(self.value).alias(self.value))
-            raw = self.spark.read.option("basePath", self.path).parquet(*paths)
-        return raw.groupBy(*self.key).agg(F.max_by(self.value, "batch").alias(self.value))
-
-    def compact(self, target: str) -> "VersionedCounts":
-        """Write only the latest version of every key to ``target`` and return it.
-
-        Superseded versions are dropped and each ``day=/batch=`` folder gets
-        one file per writing task; each key stays under the batch of its
-        latest version, so the result keeps the same layout, reads back the
-        same current values and can take further ``write_batch`` appends
-        (point the job at ``target`` on its next start).  The source is
-        only read.  Batch-bounded reads (``newest_us(through_batch=…)``)
-        stay exact for batches written after the compaction.
-        """
-        raw = self.spark.read.parquet(self.path)
-        latest = raw.groupBy(*self.key).agg(
-            F.max_by(self.value, "batch").alias(self.value), F.max("batch").alias("batch"))
-        latest = latest.withColumn("day", utc_day(F.col("window_start")))
-        # Range partitioning on (day, batch) keeps tasks balanced even when
-        # one day holds most keys; each task writes a few folders.
-        (latest.repartitionByRange("day", "batch")
-         .write.partitionBy("day", "batch").mode("errorifexists").parquet(target))
-        return VersionedCounts(self.spark, target, self.key, self.value)
-
-    def newest_us(self, through_batch=None):
-        """Largest ``window_start`` (micros) written by batches up to ``through_batch``.
-
-        Reads one column and prunes the ``batch`` partitions; None if nothing
-        is stored yet.
-        """
-        try:
-            raw = self.spark.read.parquet(self.path)
-        except Exception:  # nothing written yet
-            return None
-        if through_batch is not None:
-            raw = raw.where(F.col("batch") <= F.lit(through_batch))
-        return raw.agg(F.max(F.unix_micros("window_start"))).first()[0]
-
-
-def _event_messages(records: DataFrame) -> DataFrame:
+def _count_by_event_time(records: DataFrame, out: str, window, available_now: bool) -> BatchCounts:
+    """Count the pairs of every message in the window or windows that ``window`` gives for its event time."""
+    store = BatchCounts(records.sparkSession, os.path.join(out, "counts"))
     decoded = decode_records(records).where("ok")
-    return decoded.select(F.coalesce("ts", "timestamp").alias("event_time"), "tags")
-
+    windowed = decoded.select(window(F.coalesce("ts", "timestamp")).alias("window_start"), "tags")
+    pairs = windowed.select("window_start", F.inline(tag_pairs(tag_set(F.col("tags")))))
+    _run(pairs.writeStream.foreachBatch(store.write_batch), available_now, os.path.join(out, "checkpoints", "counts"))
+    return store
 
-def event_time_pair_counts(records: DataFrame, out: str, window="1 second", lateness="3 days",
-                           available_now: bool = True) -> VersionedCounts:
-    """Pair counts per tumbling window of event time (message ts, else record time).
 
-    ``lateness`` is how far behind the newest event a record may arrive and
-    still count; it bounds the state.  Returns the counts store.
-    """
-    spark = records.sparkSession
-    store = VersionedCounts(spark, os.path.join(out, "counts"), ["window_start", "tag_a", "tag_b"])
-    msgs = _event_messages(records)
-    pairs = msgs.select(window_start(F.col("event_time"), window).alias("window_start"),
-                        F.inline(tag_pairs(tag_set(F.col("tags")))))
-    counts = pairs.withWatermark("window_start", lateness).groupBy("window_start", "tag_a", "tag_b").agg(
-        F.count(F.lit(1)).alias("n"))
-    _run(counts.writeStream.outputMode("update").foreachBatch(store.write_batch), available_now,
-         os.path.join(out, "checkpoints", "counts"))
-    return store
+def event_time_pair_counts(records: DataFrame, out: str, window="1 second", available_now: bool = True) -> BatchCounts:
+    """Pair counts per tumbling window of event time (message ts, else record time)."""
+    return _count_by_event_time(records, out, lambda time: window_start(time, window), available_now)
 
 
 def sliding_pair_counts(records: DataFrame, out: str, length="1 minute", slide="10 seconds",
-                        lateness="3 days", available_now: bool = True) -> VersionedCounts:
+                        available_now: bool = True) -> BatchCounts:
     """Pair counts per sliding event-time window of ``length`` every ``slide``."""
-    if duration_seconds(length) % duration_seconds(slide):
+    long, step = duration_seconds(length), duration_seconds(slide)
+    if long % step:
         raise ValueError("the slide must divide the window length")
-    spark = records.sparkSession
-    store = VersionedCounts(spark, os.path.join(out, "counts"), ["window_start", "tag_a", "tag_b"])
-    msgs = _event_messages(records).withWatermark("event_time", lateness)
-    pairs = msgs.select("event_time", F.inline(tag_pairs(tag_set(F.col("tags")))))
-    counts = pairs.groupBy(
-        F.window("event_time", f"{duration_seconds(length)} seconds", f"{duration_seconds(slide)} seconds").alias("w"),
-        "tag_a", "tag_b",
-    ).agg(F.count(F.lit(1)).alias("n")).select(F.col("w.start").alias("window_start"), "tag_a", "tag_b", "n")
-    _run(counts.writeStream.outputMode("update").foreachBatch(store.write_batch), available_now,
-         os.path.join(out, "checkpoints", "counts"))
-    return store
+    return _count_by_event_time(records, out, lambda time: F.explode(F.transform(
+        F.sequence(F.lit(0), F.lit(long // step - 1)),
+        lambda i: F.timestamp_micros(F.unix_micros(window_start(time, slide)) - i * step * 1_000_000))), available_now)
 
 
 def top_pairs(counts: DataFrame, k: int = 5) -> DataFrame:
@@ -441,8 +322,8 @@ class ArchiveReplay:
             parsed.where(F.col("status").isin("unreadable", "malformed")).select(
                 "line_id", "shard", "byte_offset", "status", "raw"
             ).write.mode("overwrite").parquet(os.path.join(self.out, "quarantine", f"batch={batch_id}"))
-            publish(messages.select("line_id", "post_id", F.encode(message_json(), "UTF-8").alias("value")),
-                    self.sink, MESSAGES_TOPIC, batch_id)
+            publish(messages.select(F.lit(MESSAGES_TOPIC).alias("topic"), "line_id", "post_id",
+                                    F.encode(message_json(), "UTF-8").alias("value")), self.sink, batch_id)
         finally:
             parsed.unpersist()
 
@@ -455,11 +336,12 @@ class ArchiveReplay:
 
 
 class LateRecordMonitor:
-    """Sets aside records whose event-time window the watermark has already closed.
+    """Copies out records that come after a watermark has closed their event-time window.
 
-    Follows Spark's watermark rule: batch ``b`` uses the largest event time
-    seen in batches before ``b``, minus ``delay``.  A record is late when its
-    window ends at or before that watermark.  Per batch, the largest event
+    The counting jobs count them all the same; this shows how late they are.
+    The watermark of a batch is the largest event time seen in earlier
+    batches, minus ``delay``.  A record is late when its window ends at or
+    before it.  Per batch, the largest event
     time is kept in a small table so a restart recomputes the same watermark;
     between restarts the running maximum is carried in memory.
     """
@@ -480,11 +362,10 @@ class LateRecordMonitor:
         """
         if self._seen_batch == batch_id - 1:
             return self._seen_us
-        try:
-            seen = self.spark.read.parquet(os.path.join(self.out, "max_event_time"))
-        except Exception:  # no batch finished yet
+        path = os.path.join(self.out, "max_event_time")
+        if not existing_paths(self.spark, path):  # no batch finished yet
             return None
-        return seen.where(F.col("batch") < batch_id).agg(F.max("max_us")).first()[0]
+        return self.spark.read.parquet(path).where(F.col("batch") < batch_id).agg(F.max("max_us")).first()[0]
 
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

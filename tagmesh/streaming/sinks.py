@@ -1,7 +1,7 @@
 """Where streaming jobs publish feed records.
 
 A sink is either a folder (records land as Parquet under
-``<folder>/<topic>/batch_id=<id>``, overwritten if a batch is replayed, so
+``<folder>/topic=<topic>/batch_id=<id>``, overwritten if a batch is replayed, so
 each batch is published exactly once) or Kafka options
 (``{"kafka.bootstrap.servers": ...}``), written with the built-in Kafka
 sink when the connector is on the class path.
@@ -14,16 +14,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagmesh.sources.tables import existing_paths
 
-def publish(records: DataFrame, sink, topic: str, batch_id: int) -> None:
-    """Write ``records`` (with a ``value`` column) for one micro-batch."""
+
+def publish(records: DataFrame, sink, batch_id: int) -> None:
+    """Write one micro-batch of ``records``, each with its ``topic`` and ``value``, in one job."""
     if isinstance(sink, dict):
-        records.select(F.col("value").cast("binary").alias("value")).write.format("kafka").options(
-            **sink).option("topic", topic).save()
+        records.select("topic", F.col("value").cast("binary").alias("value")).write.format("kafka").options(**sink).save()
         return
-    records.write.mode("overwrite").parquet(os.path.join(sink, topic, f"batch_id={batch_id}"))
+    (records.withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", F.col("topic"))
+     .write.partitionBy("topic", "batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(sink))
 
 
-def read_published(spark: SparkSession, sink: str, topic: str) -> DataFrame:
-    """All records published to a folder sink, with their ``batch_id``."""
-    return spark.read.parquet(os.path.join(sink, topic))
+def read_published(spark: SparkSession, sink: str, topic: str, columns: str) -> DataFrame:
+    """All records published to a folder sink: ``columns`` (DDL) and ``batch_id``; empty before the first."""
+    schema = f"{columns}, batch_id BIGINT"
+    path = os.path.join(sink, f"topic={topic}")
+    return spark.read.schema(schema).parquet(path) if existing_paths(spark, path) else spark.createDataFrame([], schema)

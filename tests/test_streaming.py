@@ -10,6 +10,7 @@ import os
 from pyspark.sql import functions as F
 
 from tagmesh.operators.pairs import pair_counts
+from tagmesh.operators.ranking import rank_pairs
 from tagmesh.sources.records import RECORD_DDL, decode_records
 from tagmesh.streaming import jobs
 from tests.conftest import rows
@@ -40,44 +41,71 @@ def _stream(spark, folder):
         "recursiveFileLookup", "true").parquet(folder)
 
 
-def test_cooccurrence_job_restart_equals_batch(spark, scratch):
-    landing, out = scratch + "/landing", scratch + "/job"
+def _at(i, tags, arrival, ts):
+    value = json.dumps({"hashtags": tags, "post_id": i, "ts": ts.isoformat().replace("+00:00", "Z")}).encode()
+    return ("twitter_stream", 0, i, arrival, 0, None, bytearray(value))
+
+
+def _out_of_order():
+    """Four batches: records far behind newer ones, and one message from the year 2031."""
     batches = [_records(i * 40, 40) for i in range(4)]
-    _land(spark, landing, "f0", batches[0])
-    _land(spark, landing, "f1", batches[1])
-    jobs.CooccurrenceJob(spark, out, clusters=True).start(_stream(spark, landing))
-    _land(spark, landing, "f2", batches[2])
-    _land(spark, landing, "f3", batches[3])
-    job = jobs.CooccurrenceJob(spark, out, clusters=True)
-    job.start(_stream(spark, landing))  # resumes from the checkpoint
-
-    every = spark.createDataFrame([r for b in batches for r in b], RECORD_DDL)
+    batches[0].append(_at(900, ["a", "b"], T0 + dt.timedelta(seconds=1), dt.datetime(2031, 1, 1, tzinfo=dt.timezone.utc)))
+    batches[2].append(_at(901, ["spark", "ai", "new"], T0 + dt.timedelta(seconds=2), T0))
+    batches[3].append(_at(902, ["spark", "ai"], T0 - dt.timedelta(days=2), T0 - dt.timedelta(days=40)))
+    return batches, [r for b in batches for r in b]
+
+
+def _run_with_restart(spark, landing, batches, start):
+    for i, batch in enumerate(batches):
+        _land(spark, landing, f"f{i}", batch)
+        if i == 1:
+            start()
+    return start()  # resumes from the checkpoint
+
+
+def test_cooccurrence_job_restart_equals_batch(spark, scratch):
+    batches, records = _out_of_order()
+
+    def start():
+        job = jobs.CooccurrenceJob(spark, scratch + "/job", clusters=True)
+        job.start(_stream(spark, scratch + "/landing"))
+        return job
+
+    job = _run_with_restart(spark, scratch + "/landing", batches, start)
+    every = spark.createDataFrame(records, RECORD_DDL)
     ok = decode_records(every).where("ok")
-    want = pair_counts(ok, "1 second", time_col="timestamp")
-    got = job.pair_ranks().select("window_start", "tag_a", "tag_b", "n")
-    assert rows(got) == rows(want)
+    want = rank_pairs(pair_counts(ok, "1 second", time_col="timestamp"))
+    assert rows(job.pair_ranks()) == rows(want)
     vol = ok.groupBy(F.timestamp_seconds(F.floor(F.unix_seconds("timestamp"))).alias("w")).count()
     assert rows(job.volume()) == rows(vol)
-    ranked = job.pair_ranks()
-    want_top = ranked.where("rank <= 5").select("window_start", "rank", "tag_a", "tag_b", "n")
-    assert rows(job.trending()) == rows(want_top)
-    published = job.published("trending_tags_pair")
-    assert published.count() == published.select("window_start", "rank").distinct().count()  # each once
     assert job.quarantine().count() == decode_records(every).where("not ok").count()
-    clusters = job.trending_clusters()
-    want_clusters = jobs.trending_clusters(want_top)
-    assert rows(clusters) == rows(want_clusters)
+
+    # The feeds alone tell the same.
+    assert rows(job.feed("batch_count")) == rows(vol)
+    ranked = want.select("window_start", "rank", "tag_a", "tag_b", "n")
+    assert rows(job.feed("groups_count")) == rows(ranked)
+    assert rows(job.feed("trending_tags_pair")) == rows(ranked.where("rank <= 5"))
+    assert rows(job.feed(job.CLUSTERS_TOPIC)) == rows(jobs.trending_clusters(ranked.where("rank <= 5")))
+
+
+def test_replayed_batch_changes_nothing(spark, scratch):
+    job = jobs.CooccurrenceJob(spark, scratch + "/job")
+    job.store.create_if_absent()
+    batches = [decode_records(spark.createDataFrame(_records(0, 40), RECORD_DDL)).where("ok").select("timestamp", "tags")] * 2
+    job._handle_batch(batches[0], 0)
+    job._handle_batch(batches[1], 1)
+    before = rows(job.pair_ranks()), rows(job.volume()), rows(job.feed("groups_count"))
+    job._handle_batch(batches[1], 1)
+    assert (rows(job.pair_ranks()), rows(job.volume()), rows(job.feed("groups_count"))) == before
 
 
 def test_event_time_counts_equal_batch(spark, scratch):
-    landing = scratch + "/landing"
-    data = _records(0, 120)
-    _land(spark, landing, "f0", data[:60])
-    _land(spark, landing, "f1", data[60:])
-    store = jobs.event_time_pair_counts(_stream(spark, landing), scratch + "/job", window="1 second")
-    ok = decode_records(spark.createDataFrame(data, RECORD_DDL)).where("ok")
+    batches, records = _out_of_order()
+    store = _run_with_restart(spark, scratch + "/landing", batches, lambda: jobs.event_time_pair_counts(
+        _stream(spark, scratch + "/landing"), scratch + "/job", window="1 second"))
+    ok = decode_records(spark.createDataFrame(records, RECORD_DDL)).where("ok")
     want = pair_counts(ok.select(F.coalesce("ts", "timestamp").alias("et"), "tags"), "1 second", time_col="et")
-    assert rows(store.current()) == rows(want)
+    assert rows(store.totals()) == rows(want)
 
 
 def test_reject_monitor(spark, scratch):
@@ -92,18 +120,16 @@ def test_reject_monitor(spark, scratch):
     assert got == want and set(k[1] for k in got) == {"bad_utf8", "bad_hashtags"}
 
 
-def test_versioned_counts_compaction_keeps_latest_values(spark, scratch):
+def test_compacted_counts_keep_their_totals(spark, scratch):
     w = [T0 + dt.timedelta(hours=h) for h in (0, 1, 30)]  # the last window falls on the next day
-    store = jobs.VersionedCounts(spark, scratch + "/counts", ["window_start"], value="n_messages")
-    ddl = "window_start timestamp, n_messages bigint"
-    store.write_batch(spark.createDataFrame([(w[0], 1), (w[1], 2)], ddl), 0)
-    store.write_batch(spark.createDataFrame([(w[0], 5), (w[2], 1)], ddl), 1)
-    store.write_batch(spark.createDataFrame([(w[2], 3), (w[2], 3)], ddl), 2)  # a repeated row
+    ddl = "window_start timestamp, tag_a string, tag_b string"
+    store = jobs.BatchCounts(spark, scratch + "/counts")
+    assert store.totals().count() == 0
+    for batch, windows in enumerate([[0, 0, 1], [0, 2], [2, 2]]):
+        store.write_batch(spark.createDataFrame([(w[i], "a", "b") for i in windows], ddl), batch)
     compacted = store.compact(scratch + "/compacted")
     w = [x.replace(tzinfo=None) for x in w]  # collected timestamps are naive UTC
-    assert rows(compacted.current()) == rows(store.current()) == [(w[0], 5), (w[1], 2), (w[2], 3)]
-    assert compacted.newest_us() == store.newest_us()
-    assert spark.read.parquet(compacted.path).count() == 3
-    compacted.write_batch(spark.createDataFrame([(T0 + dt.timedelta(hours=1), 7)], ddl), 3)
-    assert rows(compacted.current()) == [(w[0], 5), (w[1], 7), (w[2], 3)]
-    assert compacted.newest_us(through_batch=3) == store.newest_us()
+    assert rows(compacted.totals()) == rows(store.totals()) == [(w[0], "a", "b", 3), (w[1], "a", "b", 1), (w[2], "a", "b", 3)]
+    again = spark.createDataFrame([(T0 + dt.timedelta(hours=30), "a", "b")] * 2, ddl)
+    compacted.write_batch(again, 2)  # a replay of the newest batch
+    assert rows(compacted.totals()) == rows(store.totals())

@@ -37,7 +37,7 @@ def test_sliding_windows_match_brute_force(spark, scratch):
     _land(spark, scratch + "/in", "f0", data[:45])
     _land(spark, scratch + "/in", "f1", data[45:])
     store = jobs.sliding_pair_counts(_stream(spark, scratch + "/in"), scratch + "/job", "1 minute", "10 seconds")
-    got = rows(jobs.top_pairs(store.current(), 2))
+    got = rows(jobs.top_pairs(store.totals(), 2))
 
     counts = {}
     for i in range(90):
@@ -99,7 +99,7 @@ def test_archive_replay_restart_equals_batch(spark, scratch):
     got = replay.messages()
     assert rows(got) == rows(want)
     assert got.groupBy("line_id").count().where(F.col("count") > 1).count() == 0
-    feed = spark.read.parquet(scratch + "/job/feeds/twitter_stream")
+    feed = spark.read.parquet(scratch + "/job/feeds/topic=twitter_stream")
     assert feed.count() == want.count()
 
 
