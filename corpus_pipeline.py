@@ -18,7 +18,7 @@ from tagmesh.llm.simhash import drop_near_duplicates
 from tagmesh.sources.tables import materialize, read_table
 
 #: A document whose best language is less likely than this is no readable text.
-LEAST_LANGUAGE_SCORE = 0.35
+LEAST_LANGUAGE_SCORE = 0.3
 
 
 def _set_apart(docs: DataFrame) -> DataFrame:
