@@ -6,9 +6,10 @@ features: the last word, the one before it, and pairs of earlier classes.
 Frequent words have classes of their own, the others share one by their ending.
 Shares within a class come from the counts of all training words.
 
-The softmax learns from a bounded sample of texts by distributed gradient
-steps: tasks start from the same weights, step through their part, and the
-means of their weights start the next round.
+The softmax learns from all training texts by distributed gradient steps:
+tasks start from the same weights, step through their part, and the means of
+their weights start the next round.  Texts are stored once as hashed words and
+classes, dealt to more parts the more words there are.
 
 Counts of words grow with the corpus, so they are never gathered.  The most
 frequent ones go to every task; for the others, documents send the hashes of
@@ -21,11 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tagmesh.llm.texts import held_out, map_texts, words
+from tagmesh.llm.texts import held_out, map_texts, text_groups, words
 from tagmesh.sources.tables import materialize, read_table
 
 #: Classes: word endings, then frequent words, then the end of a text.
@@ -36,10 +38,10 @@ END = CLASSES - 1
 ROWS = 4_096
 #: Most frequent words whose counts go to every task.
 SHARED = 100_000
-#: Most documents that the softmax learns from, in how many parts and rounds.
-MAX_DOCS, PARTS, ROUNDS = 6_000, 8, 4
-#: Pieces in which the weights of all parts are averaged.
-PIECES = 16
+#: Fewest parts that the softmax learns from, words of a part once there are more, and rounds over all parts.
+PARTS, PART_WORDS, ROUNDS = 8, 4_000_000, 4
+#: Pieces in which the weights of all parts are averaged; a task holds one piece of each part.
+PIECES = 256
 #: Distinct words that a task remembers before it starts anew.
 REMEMBERED = 1_000_000
 
@@ -122,19 +124,26 @@ class ClassModel:
         self.weights = np.zeros((4, ROWS, CLASSES), np.float32) if weights is None else weights
 
     @staticmethod
-    def features(numbers: np.ndarray, place: np.ndarray, known: list[np.ndarray]) -> np.ndarray:
-        """Weight rows (feature, position).  ``place`` counts from each text's start; before it stands its end."""
-        hashes, _, classes, _ = known
-        one, two, three = (np.where(place >= k, np.concatenate([np.zeros(k, np.int64), numbers])[: len(numbers)], 0) for k in (1, 2, 3))
-        return np.stack([hashes[one] % ROWS, hashes[two] % ROWS, classes[one] * 64 + classes[two], classes[two] * 64 + classes[three]]) % ROWS
-
-    def log_sums(self, rows: np.ndarray) -> np.ndarray:
-        """Log probabilities (position, class)."""
+    def features(hashed: np.ndarray, classes: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Weight rows (feature, position) from each position's word, hashed to a row, and class.
+
+        ``place`` counts from each text's start; before it stands its end.
+        """
+        def before(values: np.ndarray, k: int, end: int) -> np.ndarray:
+            return np.where(place >= k, np.concatenate([np.zeros(k, values.dtype), values])[: len(values)], end).astype(np.uint16)
+
+        one, two, three = (before(classes, k, END) for k in (1, 2, 3))
+        return np.stack([before(hashed, 1, 0), before(hashed, 2, 0), one * 64 + two, two * 64 + three])
+
+    def chances(self, rows: np.ndarray) -> np.ndarray:
+        """Probabilities (position, class)."""
         z = self.weights[0].take(rows[0], axis=0)
         for table, row in zip(self.weights[1:], rows[1:]):
             z += table.take(row, axis=0)
         z -= z.max(axis=1, keepdims=True)
-        return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
+        np.exp(z, out=z)
+        z /= z.sum(axis=1, keepdims=True)
+        return z
 
     def of_classes(self, rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
         """Log probability of each position's own class."""
@@ -148,54 +157,99 @@ class ClassModel:
             found[part] = own - np.log(np.exp(z, out=z).sum(axis=1))
         return found
 
-    def step_through(self, rows: np.ndarray, wanted: np.ndarray, rate: float, batch: int = 4096, seed: int = 0) -> None:
-        """Gradient steps over all positions in random order, each weight with its own pace (AdaGrad)."""
-        seen = np.full(self.weights.shape, 1e-4, np.float32)
-        order = np.random.default_rng(seed).permutation(len(wanted))
+    def step_through(self, rows: np.ndarray, wanted: np.ndarray, rate: float, seen: np.ndarray, order: np.ndarray,
+                     batch: int = 4096) -> None:
+        """Gradient steps over all positions in ``order``, each weight with its own pace (AdaGrad), kept in ``seen``."""
         for start in range(0, len(order), batch):
             part = order[start : start + batch]
-            slope = np.exp(self.log_sums(rows[:, part]))
+            rows_in = rows.take(part, axis=1)
+            slope = self.chances(rows_in)
             slope[np.arange(len(part)), wanted[part]] -= 1
-            for table, memory, row in zip(self.weights, seen, rows[:, part]):
-                order_in = np.argsort(row, kind="stable")
-                used, first = np.unique(row[order_in], return_index=True)
-                g = np.add.reduceat(slope[order_in], first, axis=0) / np.sqrt(batch)
-                memory[used] += g * g
-                table[used] -= rate * g / np.sqrt(memory[used])
-        np.clip(self.weights, -20, 20, out=self.weights)
+            for table, memory, row in zip(self.weights, seen, rows_in):
+                used, g = _row_sums(slope, row)
+                g /= np.sqrt(np.float32(batch))
+                pace = memory.take(used, axis=0)
+                pace += g * g
+                memory[used] = pace
+                g *= rate
+                g /= np.sqrt(pace, out=pace)
+                table[used] -= g
+
+
+def _row_sums(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys and the sum of each one's rows.
+
+    Long runs are summed one by one and short ones side by side, which takes
+    half the time of ``np.add.reduceat``.
+    """
+    order = np.argsort(keys, kind="stable")
+    ordered = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+    sizes = np.diff(first, append=len(keys))
+    sums = values.take(order[first], axis=0)
+    for i in np.flatnonzero(sizes > 8):
+        sums[i] = np.ones(sizes[i], values.dtype) @ values.take(order[first[i] : first[i] + sizes[i]], axis=0)
+    left = np.flatnonzero((sizes > 1) & (sizes <= 8))
+    for k in range(1, 8):
+        sums[left] += values.take(order[first[left] + k], axis=0)
+        left = left[sizes[left] > k + 1]
+    return ordered[first], sums
+
+
+def _places(sizes: np.ndarray) -> np.ndarray:
+    """Each position's place in its text."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def _numbered(texts: list[bytes], remembered: dict[int, Vocabulary], shared: SharedCounts) -> tuple[Vocabulary, np.ndarray, np.ndarray]:
+    """The task's vocabulary, new if the last one was full, word numbers of all texts with their ends, and the texts' sizes."""
+    vocabulary = remembered.get(0)
+    if vocabulary is None or len(vocabulary) > REMEMBERED:
+        vocabulary = remembered[0] = Vocabulary(shared)
+    parts = [np.append(vocabulary.numbers(words(t)), 0) for t in texts]
+    return vocabulary, np.concatenate(parts), np.array([len(p) for p in parts])
 
 
-def _positions(texts: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word numbers of all texts with their ends, each one's place in its text, and the texts' sizes."""
-    parts = [np.append(vocabulary.numbers(words(t)), 0) for t in texts]
-    sizes = np.array([len(p) for p in parts])
-    numbers = np.concatenate(parts)
-    return numbers, np.arange(len(numbers)) - np.repeat(np.cumsum(sizes) - sizes, sizes), sizes
+def train_classes(docs: DataFrame, shared: SharedCounts, n_words: int, text_col: str) -> ClassModel:
+    """Fit the class softmax on all texts, which hold ``n_words`` with their ends."""
+    remembered: dict[int, Vocabulary] = {}
 
+    def encode(texts: list[bytes]):
+        vocabulary, numbers, sizes = _numbered(texts, remembered, shared)
+        hashes, _, classes, _ = vocabulary.known()
+        ends = np.cumsum(sizes).tolist()
+        hashed, classes = (hashes[numbers] % ROWS).astype(np.uint16), classes[numbers].astype(np.uint8)
+        return [[a[s:e].tobytes() for s, e in zip([0, *ends], ends)] for a in (hashed, classes)]
 
-def train_classes(docs: DataFrame, shared: SharedCounts, n_docs: int, id_col: str, text_col: str) -> ClassModel:
-    """Fit the class softmax on about ``MAX_DOCS`` whole texts, drawn by a hash of their id."""
-    drawn = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < int(min(1.0, MAX_DOCS / max(n_docs, 1)) * (1 << 30))
-    part = F.pmod(F.xxhash64(F.lit(1), F.col(id_col)), F.lit(PARTS))
-    sample = materialize(docs.where(drawn).select(part.alias("part"), F.col(text_col).cast("binary").alias("text")), "model-sample")
+    # Dealt in turn, so each part is like the whole and no text or id is hot.
+    encoded = materialize(map_texts(docs.select(F.col(text_col).alias("text")), "text", encode, "hashed binary, classes binary", [])
+                          .repartition(max(PARTS, -(-n_words // PART_WORDS))), "model-texts")
     weights = None
     for turn in range(ROUNDS):
-        def learn(table):
-            vocabulary = Vocabulary(shared)
-            numbers, place, _ = _positions([t or b"" for t in table["text"].to_pylist()], vocabulary)
-            known = vocabulary.known()
-            model = ClassModel(None if weights is None else weights.copy())
-            model.step_through(model.features(numbers, place, known), known[2][numbers], 0.3 / (1 + turn), seed=turn)
-            pieces = [piece.tobytes() for piece in np.split(model.weights.ravel(), PIECES)]
-            return pa.table({"piece": pa.array(range(PIECES), pa.int32()), "weights": pa.array(pieces, pa.binary())})
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model, n, rng = ClassModel(None if weights is None else weights.copy()), 0, np.random.default_rng(turn)
+            seen = np.full(model.weights.shape, 1e-4, np.float32)
+            for batch in batches:
+                sizes = pc.binary_length(batch.column(1)).to_numpy(zero_copy_only=False).astype(np.int64)
+                # A position's features take 8 bytes.
+                for start, stop in text_groups(8 * sizes):
+                    hashed, classes = (np.frombuffer(b"".join(batch.column(i).slice(start, stop - start).to_pylist()), kind)
+                                       for i, kind in enumerate((np.uint16, np.uint8)))
+                    rows = model.features(hashed, classes, _places(sizes[start:stop]))
+                    model.step_through(rows, classes, 0.3 / (1 + turn), seen, rng.permutation(len(classes)))
+                    n += len(classes)
+            if n:
+                pieces = [piece.tobytes() for piece in np.split(np.clip(model.weights, -20, 20).ravel(), PIECES)]
+                yield pa.RecordBatch.from_arrays([pa.array(range(PIECES), pa.int32()), pa.array([n] * PIECES, pa.int64()),
+                                                  pa.array(pieces, pa.binary())], ["piece", "n", "weights"])
 
         def average(table):
-            mean = np.mean([np.frombuffer(w.as_py(), np.float32) for w in table["weights"]], axis=0)
-            return pa.table({"piece": table["piece"][:1], "weights": pa.array([mean.tobytes()], pa.binary())})
+            mean = np.average([np.frombuffer(w.as_py(), np.float32) for w in table["weights"]], axis=0, weights=table["n"].to_numpy())
+            return pa.table({"piece": table["piece"][:1], "weights": pa.array([mean.astype(np.float32).tobytes()], pa.binary())})
 
         # The means are taken piece by piece in tasks, so one model comes back, not one for each part.
-        columns = "piece int, weights binary"
-        found = sample.groupBy("part").applyInArrow(learn, columns).groupBy("piece").applyInArrow(average, columns).collect()
+        found = encoded.mapInArrow(learn, "piece int, n bigint, weights binary").groupBy("piece").applyInArrow(
+            average, "piece int, weights binary").collect()
         if not found:
             return ClassModel()
         weights = np.frombuffer(b"".join(w for _, w in sorted(found)), np.float32).reshape(4, ROWS, CLASSES)
@@ -227,18 +281,14 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
         mass[ending] -= n + 1
         mass[ENDINGS + rank] = n + 1
     mass[END] = n_texts + 1
-    model, log_mass = train_classes(training, shared, n_texts, id_col, text_col), np.log10(mass)
+    model, log_mass = train_classes(training, shared, train_tokens, text_col), np.log10(mass)
     remembered: dict[int, Vocabulary] = {}
 
     def score(texts: list[bytes]):
-        vocabulary = remembered.get(0)
-        if vocabulary is None or len(vocabulary) > REMEMBERED:
-            vocabulary = remembered[0] = Vocabulary(shared)
-        numbers, place, sizes = _positions(texts, vocabulary)
-        known = vocabulary.known()
-        hashes, _, classes, count = known
+        vocabulary, numbers, sizes = _numbered(texts, remembered, shared)
+        hashes, _, classes, count = vocabulary.known()
         wanted, starts = classes[numbers], np.cumsum(sizes) - sizes
-        chance = model.of_classes(model.features(numbers, place, known), wanted) / np.log(10) - log_mass[wanted]
+        chance = model.of_classes(model.features(hashes[numbers] % ROWS, wanted, _places(sizes)), wanted) / np.log(10) - log_mass[wanted]
         own = count[numbers]
         common = np.where(own >= 0, np.log10(np.maximum(own, 0) + 1.0), 0.0)
         rest = [hashes[part[own[s : s + n] < 0]] for s, n in zip(starts, sizes) for part in [numbers[s : s + n]]]

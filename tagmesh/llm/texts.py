@@ -29,7 +29,8 @@ def held_out(id_col: str, folds: int, fold: int) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % folds == fold
 
 
-def _groups(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+def text_groups(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of texts that take about ``GROUP_BYTES`` together, given each one's bytes."""
     start, ends = 0, np.cumsum(sizes)
     while start < len(sizes):
         base = ends[start - 1] if start else 0
@@ -61,7 +62,7 @@ def map_texts(
         for batch in batches:
             texts = batch.column(kept.index(text_col) if text_col in kept else len(kept)).cast(pa.binary())
             sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-            for start, stop in _groups(sizes):
+            for start, stop in text_groups(sizes):
                 found = compute([t or b"" for t in texts.slice(start, stop - start).to_pylist()])
                 arrays = [batch.column(i).slice(start, stop - start) for i in range(len(kept))]
                 arrays += [pa.array(v, type=target.field(len(kept) + i).type) for i, v in enumerate(found)]
