@@ -33,14 +33,13 @@ def plain_words(text: bytes) -> list[bytes]:
 
 
 def question_and_answer(text: str) -> tuple[str, str]:
-    """Split an item behind its last question mark, else before its last sentence.
+    """Split an item behind its last question mark.
 
-    A single sentence is its own question and answer.
+    Without one, or with no words on one side, the whole text is both question
+    and answer: a short last sentence alone would hide an item by one changed word.
     """
     text = text.strip()
     cut = text.rfind("?", 0, len(text) - 1) + 1
-    if not cut:
-        cut = max(text.rfind(mark, 0, len(text) - 1) for mark in (".", "!", "\n")) + 1
     question, answer = text[:cut], text[cut:]
     return (question, answer) if plain_words(question.encode()) and plain_words(answer.encode()) else (text, text)
 

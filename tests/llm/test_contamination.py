@@ -27,6 +27,16 @@ def test_planted_items_are_found_and_clean_documents_are_not(spark):
     assert {r.doc_id: [x.item_id for x in r.leaks] for r in found} == {i: [i] if i < 100 else [] for i, _ in docs}
 
 
+def test_changed_items_without_a_question_are_found(spark):
+    rng = random.Random(4)
+    tests = [(i, f"{passage(rng, 60)}. {passage(rng, 4)}.") for i in range(20)]
+    changed = [(i, text.rsplit(" ", 2)[0] + " other words.") for i, text in tests]
+    cut = [(100 + i, text.split(".")[0]) for i, text in tests]
+    docs = [(i, f"{passage(rng, 50)} {text} {passage(rng, 50)}") for i, text in changed + cut]
+    found = add_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(tests, ITEMS)).collect()
+    assert {r.doc_id: [x.item_id for x in r.leaks] for r in found} == {i: [i % 100] for i, _ in docs}
+
+
 def test_retrieval_returns_all_above_the_threshold():
     rng = random.Random(2)
     index = ItemIndex(items(rng, 60), threshold=0.35)
