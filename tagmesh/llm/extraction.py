@@ -26,6 +26,10 @@ BLOCKS = frozenset(
     "h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Elements whose content is never text of the page.
 UNSHOWN = frozenset("script style title textarea select template noscript iframe object svg math button canvas audio video".split())
+#: Those of them that run to the page's end if nothing closes them.
+RAW = frozenset("script style title textarea template noscript iframe".split())
+#: Drawings: they can close themselves, and a block ends them unless it stands in one of ``HOLDERS``.
+DRAWN, HOLDERS = frozenset(["svg", "math"]), frozenset(["foreignobject", "desc", "annotation-xml"])
 #: An element of the key's kind ends an open one of the value's kinds.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 MARKUP = re.compile(r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*>?|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>)""", re.S)
@@ -33,6 +37,41 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""",
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _raw_end(html: str, at: int, tag: str) -> int:
+    end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(html, at)
+    return end.end() if end else len(html)
+
+
+def _unshown_end(html: str, mark: re.Match, blocks: list[str]) -> int:
+    """Where the element that starts at ``mark`` ends: behind its end tag, or where one of the ``blocks`` around it does."""
+    inside, enclosing, at = [], set(blocks), mark.start()
+    while mark := MARKUP.search(html, at):
+        at, tag = mark.end(), (mark[2] or "").lower()
+        drawn = bool(inside) and inside[-1] in DRAWN
+        if mark[1]:
+            if tag in inside:
+                while inside.pop() != tag:
+                    pass
+                if not inside:
+                    return at
+            elif tag in enclosing:
+                return mark.start()
+        elif (drawn or tag in DRAWN) and mark[3].rstrip().endswith("/"):
+            if not inside:
+                return at
+        elif tag in RAW:
+            at = _raw_end(html, at, tag)
+        elif tag in BLOCKS and inside:
+            ended = blocks and (blocks[-1] == "p" or blocks[-1] in ENDS.get(tag, ()))
+            if drawn or ended and len(inside) == 1 and inside[0] not in ("button", "object"):
+                return mark.start()
+            if tag != "hr":
+                inside.append(tag)
+        elif tag in UNSHOWN or tag in HOLDERS:
+            inside.append(tag)
+    return len(html)
+
+
 class Page:
     """Nodes in page order: parents come before their children."""
 
@@ -65,8 +104,7 @@ class Page:
             elif tag == "br":
                 held.append(" ")
             elif tag in UNSHOWN and not mark[1]:
-                end = re.compile(rf"</{tag}\b[^>]*>?", re.I).search(html, at)
-                at = end.end() if end else len(html)
+                at = _raw_end(html, at, tag) if tag in RAW else _unshown_end(html, mark, [t for _, t, _ in open_nodes[1:]])
             elif tag in BLOCKS:
                 end_run()
                 in_link = False

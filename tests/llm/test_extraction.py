@@ -46,6 +46,13 @@ def test_article_without_its_surroundings(model):
                                      "The second paragraph follows here, and it is long enough.")
 
 
+@pytest.mark.parametrize("tag", ["<svg/>", "<svg>", "<math />", "<canvas id=x />", "<video src=v>", "<audio>", "<object>", "<button>"])
+def test_unclosed_elements_hide_no_later_text(tag):
+    closed = "<svg><title/><g/><foreignObject><div>no</div></foreignObject></svg><button>no</button><video><p>no</p></video>"
+    page = Page(f"<article><div>One {tag}</div><p>Two<p>Three</p><div>{closed} Four</div></article><p>Five")
+    assert [t for t in page.texts if t] == ["One", "Two", "Three", "Four", "Five"]
+
+
 def test_odd_rows(spark, model):
     deep = "<div>" * 3000 + "<article><p>Deep text stands in here.</p></article>"
     long = "<article>" + "<p>This is one more sentence of a long text.</p>" * 20_000 + "</article>"
