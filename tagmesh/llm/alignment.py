@@ -37,7 +37,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: White space this long exhausts the fast encoder's pattern engine; such texts go to the slower one.
 LONG_SPACE = re.compile(r"\s{10000}")
 #: Window alignments kept per task before the store of them starts anew.
-MAX_WINDOWS = 1 << 19
+MAX_WINDOWS = 1 << 18
 
 
 class ByteTokenizer:
@@ -55,12 +55,13 @@ class ByteTokenizer:
         for token, i in ids.items():
             self.tokens[i] = token
         self._fast = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ids, special_tokens={})
-        self._slow = Tokenizer.from_file(path)
-        self._slow.encode_special_tokens = True
+        self._path = path
 
     def encode(self, text: str) -> list[int]:
         if len(text) >= 10000 and LONG_SPACE.search(text):
-            return self._slow.encode(text, add_special_tokens=False).ids
+            slow = Tokenizer.from_file(self._path)
+            slow.encode_special_tokens = True
+            return slow.encode(text, add_special_tokens=False).ids
         return self._fast.encode_ordinary(text)
 
 
@@ -85,10 +86,11 @@ class Aligner:
         self._sizes = [[*map(len, side.tokens)] for side in self.sides]
         self._lengths = [*map(np.array, self._sizes)]
         self._spaced = [np.array([t.startswith(b" ") for t in side.tokens]) for side in self.sides]
-        self._windows: dict[tuple, tuple[str, bytes]] = {}
+        self._windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
 
-    def _window(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[str, bytes]:
+    def _window(self, a: bytes, b: bytes) -> tuple[str, bytes]:
         """Groups of a window as text, and its linked tokens as 64-bit numbers ``a << 32 | b``."""
+        a, b = memoryview(a).cast("I").tolist(), memoryview(b).cast("I").tolist()
         (size_a, size_b), groups, links = self._sizes, [], array("q")
         ahead = i = j = from_a = from_b = 0  # by how many bytes the first side is ahead
         for token in a:
@@ -110,16 +112,17 @@ class Aligner:
         a, b = self.sides[0].encode(" " + string), self.sides[1].encode(string)
         if any(b"".join(map(side.tokens.__getitem__, ids)) != whole for side, ids in zip(self.sides, (a, b))):
             return 0, 0, "", np.zeros(0, np.int64)
-        starts = []
+        starts, packed = [], []
         for ids, lengths, spaced in zip((a, b), self._lengths, self._spaced):
-            ids = np.array(ids)
-            begins = np.cumsum(lengths[ids]) - lengths[ids]
+            ids = np.array(ids, np.uint32)
+            sizes = lengths[ids]
             at = np.flatnonzero(spaced[ids])
-            starts.append((begins[at], at))
+            starts.append(((np.cumsum(sizes) - sizes)[at], at))
+            packed.append(ids.tobytes())
         _, in_a, in_b = np.intersect1d(starts[0][0], starts[1][0], assume_unique=True, return_indices=True)
-        cuts_a, cuts_b = [*starts[0][1][in_a].tolist(), len(a)], [*starts[1][1][in_b].tolist(), len(b)]
-        keys = [*zip(map(tuple(a).__getitem__, map(slice, cuts_a, cuts_a[1:])),
-                     map(tuple(b).__getitem__, map(slice, cuts_b, cuts_b[1:])))]
+        # A window's key is its ids on either side, four bytes each.
+        cuts = [[*(4 * at[found]).tolist(), len(ids)] for (_, at), found, ids in zip(starts, (in_a, in_b), packed)]
+        keys = [*zip(*(map(ids.__getitem__, map(slice, cut, cut[1:])) for ids, cut in zip(packed, cuts)))]
         found = [*map(self._windows.get, keys)]
         for i, window in enumerate(found):
             if window is None:
