@@ -15,6 +15,7 @@ empty go into short sequences instead, whose lengths are powers of two.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -30,7 +31,7 @@ from tokenizers import Tokenizer
 from tagmesh.sources.tables import read_table
 
 #: Windows that are balanced together; more even out better and take longer.
-GROUP_WINDOWS = 256
+GROUP_WINDOWS = 128
 #: Short sequences take a multiple of this many tokens, so that there are few of them.
 SHORTEST = 64
 #: The share of a window, one in so many tokens, that may stay empty so that differencing need not meet the capacity exactly.
@@ -59,9 +60,9 @@ class WordTokenizer:
         # Only spaces and newlines certainly part words; other white space stays inside them.
         cut = [text.replace("\n", " ").split(" ") for text in texts]
         known = self._ids
-        new = [*{word for words in cut for word in words if word not in known}]
+        new = [*set().union(*cut).difference(known)]
         for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
+            known[word] = array("I", found.ids).tobytes()
         encoded = [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in cut]
         if len(known) > MAX_WORDS:
             self._ids = {"": b""}
@@ -200,7 +201,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, text_col: str = "text", car
                 for ids in tokenizer.encode(texts.slice(at, 256).to_pylist()):
                     held.append(np.append(ids, np.uint32(end_id)))
                     waiting += len(held[-1]) % capacity
-                if waiting >= 2 * GROUP_WINDOWS * capacity or sum(map(len, held[-256:])) > 1 << 24:
+                if waiting >= GROUP_WINDOWS * capacity or sum(map(len, held[-256:])) > 1 << 24:
                     yield packed()
                     rows, held, waiting = [], [], 0
         if held:
