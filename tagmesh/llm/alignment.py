@@ -37,7 +37,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: White space this long exhausts the fast encoder's pattern engine; such texts go to the slower one.
 LONG_SPACE = re.compile(r"\s{10000}")
 #: Window alignments kept per task before the store of them starts anew.
-MAX_WINDOWS = 1 << 18
+MAX_WINDOWS = 1 << 17
 
 
 class ByteTokenizer:
