@@ -14,19 +14,16 @@ ISO_INSTANT = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-#: Stands behind the text in the parsed list; only a text that is one whole value leaves it there.
-END_MARK = "end of text"
-
-
 def with_single_object(df: DataFrame, text: Column, readable: str = "__readable",
                        value: str = "__v") -> DataFrame:
     """Add ``readable`` and ``value`` for text that must hold exactly one JSON object, parsing it once.
 
     The parser stops after the first value, so ``{..}{..}`` would pass a
     plain parse.  The text is parsed as the first element of a list that ends
-    with :data:`END_MARK`: two objects or trailing text are a syntax error, and
-    a text that closes the list itself leaves no mark in second place.  It must
-    also begin with ``{`` and end with ``}``.
+    with the text's own hash: two objects or trailing text are a syntax error,
+    and a text that closes the list itself cannot also hold its hash.  It must
+    also begin with ``{`` and end with ``}``.  Of a name that an object repeats,
+    the last value holds; the session is set to read objects that way.
 
     The parse comes out of a one-element ``inline``.  Catalyst does not push
     a filter below a generator when the filter reads its output, so a later
@@ -35,10 +32,11 @@ def with_single_object(df: DataFrame, text: Column, readable: str = "__readable"
     reference).  Everything after the parse is cheap lookups into the
     binary variant.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{END_MARK}"]')))
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
     staged = df.select("*", F.inline(F.array(F.struct(listed.alias("__listed")))))
     single = (
-        (F.try_variant_get("__listed", "$[1]", "string") == END_MARK)
+        (F.try_variant_get("__listed", "$[1]", "bigint") == F.xxhash64(text))
         & F.try_variant_get("__listed", "$[2]", "variant").isNull()
         & text.rlike(r"\A\s*\{")
         & text.rlike(r"\}\s*\z")
@@ -64,6 +62,11 @@ def get(v: Column, path: str, type_: str = "variant") -> Column:
     return F.try_variant_get(v, path, type_)
 
 
+def get_integer(v: Column, path: str) -> Column:
+    """The whole number at ``path``; null for text, fractions and whatever else is there."""
+    return F.when(is_integer(get(v, path)), get(v, path, "bigint"))
+
+
 def iso_timestamp(text: Column) -> Column:
     """Parse an ISO 8601 instant with an explicit zone; null otherwise."""
     return F.when(text.rlike(ISO_INSTANT), text.try_cast("timestamp"))

@@ -12,9 +12,14 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from tagmesh.functions.timecols import RETENTION_SECONDS, utc_day
-from tagmesh.sources.tables import existing_paths
+from tagmesh.functions.timecols import RETENTION_SECONDS, duration_seconds, utc_day, window_start
+from tagmesh.operators.messages import tweet_messages
+from tagmesh.operators.pairs import pair_counts
+from tagmesh.operators.ranking import top_within
+from tagmesh.sources.feeds import PAIRS_TOPIC, decoded_feeds
+from tagmesh.sources.tables import existing_paths, materialize
 
 KEY = ["window_start", "tag_a", "tag_b"]
 HISTORY_COLUMNS = ["window_start", "tag_a", "tag_b", "n", "written_at", "day"]
@@ -51,12 +56,13 @@ def unpack_version(version: str = "version"):
 def current_rows(history: DataFrame, key=KEY) -> DataFrame:
     """One row per key: the latest write (ties: larger n); exact repeats once.
 
+    A latest write of zero takes the key out of the history: it gives no row.
     Filters on key columns given before or after this call reach the scan.
     """
     key = list(key)
     resolved = history.groupBy(*key).agg(F.max(version_of()).alias("version"))
     written_at, n = unpack_version()
-    return resolved.select(*key, n, written_at)
+    return resolved.select(*key, n, written_at).where("n > 0")
 
 
 def scan_history(history: DataFrame) -> DataFrame:
@@ -85,8 +91,6 @@ def history_as_of(history: DataFrame, t) -> DataFrame:
 
 def rollup_history(history: DataFrame, window="1 day") -> DataFrame:
     """Sum current per-second counts into coarser epoch-aligned windows."""
-    from tagmesh.functions.timecols import duration_seconds, window_start
-
     secs = duration_seconds(window)
     if 86400 % secs:
         raise ValueError("the roll-up window must divide a day")
@@ -96,6 +100,31 @@ def rollup_history(history: DataFrame, window="1 day") -> DataFrame:
     ).agg(F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("n_windows"))
 
 
+def rising_pairs(history: DataFrame, k: int = 10) -> DataFrame:
+    """Per day, the ``k`` pairs whose count grew most against the mean of the seven days before.
+
+    ``growth`` is ``(n + 1) / (before / 7 + 1)``, where ``before`` sums the
+    seven calendar days before, a day without rows counting as zero.  The first
+    seven days of the history have no such past and give no rows.
+    """
+    daily = rollup_history(history, "1 day").select(
+        utc_day(F.col("window_start")).alias("day"), "tag_a", "tag_b", "n")
+    week = Window.partitionBy("tag_a", "tag_b").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    first = history.where("n > 0").agg(F.min("window_start").alias("first"))
+    grown = daily.withColumn("before", F.coalesce(F.sum("n").over(week), F.lit(0))).where(
+        F.col("day") >= F.date_add(utc_day(first.scalar()), 7))
+    # A double cannot tell all fractions apart.  Their order is that of their whole parts, then of 36 decimals.
+    above, below = F.col("n").cast(_DEC) + 1, F.col("before").cast(_DEC) + 7
+    grown = grown.withColumn("whole", F.floor((above - above % below) / below)).withColumn("rest", (above % below).cast(_DEC))
+    for digits in ("high", "low"):
+        shifted = (F.col("rest") * F.lit(str(10**18)).cast(_DEC)).cast(_DEC)
+        grown = grown.withColumn(digits, ((shifted - shifted % below) / below).cast(_DEC)).withColumn(
+            "rest", (shifted % below).cast(_DEC))
+    order = [F.col(c).desc() for c in ("whole", "high", "low")] + [F.col("tag_a"), F.col("tag_b")]
+    growth = 7 * (F.col("n") + 1) / (F.col("before") + 7)
+    return top_within(grown, ["day"], order, k).select("day", "rank", "tag_a", "tag_b", "n", "before", growth.alias("growth"))
+
+
 def with_write_stamp(counts: DataFrame, written_at) -> DataFrame:
     """Shape window counts as history rows stamped with ``written_at``."""
     stamp = written_at if not isinstance(written_at, (dt.datetime, str)) else F.lit(written_at).cast("timestamp")
@@ -147,6 +176,19 @@ class HistoryStore:
         """
         self.append(with_write_stamp(counts, written_at), organize)
 
+    def correct(self, counts: DataFrame) -> None:
+        """Set stored keys to the counts ``n`` given for them; zero takes a key out.
+
+        Only keys whose count differs are written, so doing it again changes
+        nothing.  A corrected row is stamped one microsecond after the one it
+        replaces: it wins over that, and expires no later.
+        """
+        stored = self.current().select(*KEY, "day", "written_at", F.col("n").alias("stored_n"))
+        changed = stored.join(counts.select(*KEY, "n"), KEY).where("n <> stored_n")
+        # Written apart first: a store must not be read while it is appended to.
+        self.append(materialize(changed.withColumn("written_at", F.timestamp_micros(F.unix_micros("written_at") + 1)),
+                                "history-corrections"))
+
     def day_paths(self, days) -> list[str]:
         """Folders of the given days that exist in the appended part of the store."""
         return [path for d in days for path in existing_paths(self.spark, f"{self.path}/day={d.isoformat()}")]
@@ -175,6 +217,42 @@ class HistoryStore:
         return scan_history(self.raw())
 
 
+def remove_author(store: HistoryStore, tweets: DataFrame, author_id: int, window="1 second") -> None:
+    """Take what an author's rows added out of a history that was filled from ``tweets``.
+
+    Every key that the author's messages touched is counted anew from the
+    messages of all others.  Keys nobody else used are taken out, and their
+    older counts stay hidden.  Removing an author again, or one without posts,
+    changes nothing.  The rows replaced stay in the files until the store is
+    compacted.
+    """
+    own = tweet_messages(tweets.where(F.col("author_id") == author_id))
+    touched = materialize(pair_counts(own, window).select(*KEY), "author-pairs")
+    others = tweet_messages(tweets.where(~F.col("author_id").eqNullSafe(author_id))).withColumn(
+        "window_start", window_start(F.col("ts"), window))
+    left = pair_counts(others.join(touched.select("window_start").distinct(), "window_start", "left_semi"), window)
+    store.correct(touched.join(left, KEY, "left").select(*KEY, F.coalesce("n", F.lit(0)).alias("n")))
+
+
+def repair_from_feed(store: HistoryStore, feed_records: DataFrame) -> DataFrame:
+    """Restore counts that the pair feed published but the store lacks; compare the others.
+
+    The latest record of a key holds, and of equally late ones that with the
+    larger count.  A restored key is written with the time of its record, so
+    retention runs from then.  One row per key of the feed: its count ``n``, the
+    count ``stored_n`` from before the repair, ``status`` (``restored``,
+    ``same`` or ``differs``) and the key's ``written_at`` after it.
+    """
+    published = decoded_feeds(feed_records).where(F.col("topic") == PAIRS_TOPIC).withColumnRenamed("timestamp", "written_at")
+    stored = store.current().select(*KEY, F.col("n").alias("stored_n"), F.col("written_at").alias("stored_at"))
+    compared = current_rows(published).join(stored, KEY, "left")
+    status = F.when(F.col("stored_n").isNull(), "restored").when(F.col("n") == F.col("stored_n"), "same").otherwise("differs")
+    report = materialize(compared.select(
+        *KEY, "n", "stored_n", status.alias("status"), F.coalesce("stored_at", "written_at").alias("written_at")), "history-repair")
+    store.append(report.where("status = 'restored'").withColumn("day", utc_day(F.col("window_start"))))
+    return report
+
+
 def compact_history(history: DataFrame, as_of, target: str) -> DataFrame:
     """Write the alive current rows, partitioned by day, to a new location.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagmesh.functions.tags import normalise_search_tag_py, tag_set
 from tagmesh.functions.timecols import parse_bound_py
 from tagmesh.operators import messages as msg
-from tagmesh.operators import pairs, sketches
+from tagmesh.operators import pairs, sketches, tagsets
 from tagmesh.operators.history import HistoryStore, scan_history
 from tagmesh.operators.ranking import global_position
 from tagmesh.sources.feeds import encode_messages
@@ -103,6 +103,11 @@ def cooccurring_tags_from_posts(spark, data_dir, tag="meraipa",
     return global_position(totals, [F.col("n").desc(), F.col("tag").asc()], "rank")
 
 
+def frequent_tag_sets(spark, data_dir, one_in=200):
+    """Groups of tags that at least one in ``one_in`` posts use together."""
+    return tagsets.frequent_tag_sets(tagsets.post_tag_sets(tweets(spark, data_dir)), one_in)
+
+
 def approx_distinct_tags(spark, data_dir):
     """HyperLogLog++ distinct tags per hour."""
     return sketches.approx_distinct_tags(messages(spark, data_dir), "1 hour")

@@ -9,8 +9,8 @@ from tagmesh.functions.timecols import utc_day
 from tagmesh.operators import history as hist
 from tagmesh.operators import ranking, search, sketches
 from tagmesh.operators.components import components_with_stats
-from tagmesh.sources.feeds import encode_ranked_pairs
-from tagmesh.sources.tables import fresh_dir, read_table
+from tagmesh.sources.feeds import PAIRS_TOPIC, encode_ranked_pairs, quarantined_feeds
+from tagmesh.sources.tables import fresh_dir, materialize, read_table
 
 # Searches cover the whole stored history unless they are given bounds.
 SEARCH_TAG = "meraipa"
@@ -55,6 +55,11 @@ def daily_top_pairs(spark, data_dir, k=10):
     return top.select(utc_day(F.col("window_start")).alias("day"), "rank", "tag_a", "tag_b", "n")
 
 
+def rising_pairs(spark, data_dir, k=10):
+    """The pairs growing fastest against their own past week, per day."""
+    return hist.rising_pairs(history(spark, data_dir), k)
+
+
 def rank_pairs(spark, data_dir):
     """All pairs of each window ranked."""
     return ranking.rank_pairs(current(spark, data_dir).select("window_start", "tag_a", "tag_b", "n"))
@@ -83,6 +88,18 @@ def compact_pair_history(spark, data_dir, as_of="2025-03-01T00:00:00Z", target:
     )
 
 
+def repair_history_from_feeds(spark, data_dir, store_path: str | None = None, quarantine: str | None = None):
+    """Restore counts that only the pair feed still has; undecodable feed records go to ``quarantine``.
+
+    The stored table is only read; restored rows are appended under ``store_path``.
+    """
+    records = read_table(spark, data_dir, "feed_records")
+    quarantined_feeds(records.where(F.col("topic") == PAIRS_TOPIC)).write.parquet(
+        quarantine or fresh_dir(spark, "feed_quarantine"))
+    path = store_path or fresh_dir(spark, "pair_history_repair")
+    return hist.repair_from_feed(hist.HistoryStore(spark, path, history(spark, data_dir)).create_if_absent(), records)
+
+
 def search_partners(spark, data_dir, tag=SEARCH_TAG, start=None, end=None):
     """Partners stored after ``tag``, as the coded search."""
     return search.search_partners(history(spark, data_dir), tag, start, end)
@@ -156,6 +173,17 @@ def tag_embeddings(spark, data_dir, rank=8):
     return learn_tag_vectors(current(spark, data_dir), rank=rank)
 
 
+def tag_neighbours(spark, data_dir, k=10, rank=8, vectors: str | None = None):
+    """Each tag's ``k`` nearest tags by learned vector; the vectors are written under ``vectors``."""
+    from tagmesh.operators import embeddings
+
+    pairs = current(spark, data_dir).groupBy("tag_a", "tag_b").agg(F.sum("n").alias("n"))
+    pairs = materialize(pairs, "pair-totals")
+    path = vectors or fresh_dir(spark, "tag_vectors")
+    embeddings.learn_tag_vectors(pairs, rank=rank).write.parquet(path)
+    return embeddings.compare_partners(embeddings.nearest_tags(spark.read.parquet(path), k), pairs)
+
+
 # Reference SQL (DuckDB) for the history reads and searches with the default
 # parameters above; versions are resolved with a window function instead of
 # the packed max() of the Spark plan.  Used by the test suite.

@@ -19,8 +19,8 @@ MESSAGES_TOPIC = "twitter_stream"
 def decode_feeds(feed_records: DataFrame) -> DataFrame:
     """Decode feed records; ``decoded`` is false for records in no expected form.
 
-    Output: topic, partition, offset, value, decoded, window_start,
-    n_messages (volume), tag_a, tag_b, n, rank (pairs).
+    Output: topic, partition, offset, timestamp (if there is one), value,
+    decoded, window_start, n_messages (volume), tag_a, tag_b, n, rank (pairs).
     """
     ws = iso_timestamp(get(F.col("__v"), "$.window_start", "string"))
     n_messages = get(F.col("__v"), "$.n_messages")
@@ -33,7 +33,7 @@ def decode_feeds(feed_records: DataFrame) -> DataFrame:
     staged = with_single_object(feed_records, F.col("value"), readable="__ok")
     decoded = staged["__ok"] & (volume_ok | pair_ok)
     return staged.select(
-        "topic", "partition", "offset", "value",
+        "topic", "partition", "offset", *[c for c in feed_records.columns if c == "timestamp"], "value",
         F.coalesce(decoded, F.lit(False)).alias("decoded"),
         F.when(decoded, ws).alias("window_start"),
         F.when(decoded & is_volume, get(F.col("__v"), "$.n_messages", "bigint")).alias("n_messages"),

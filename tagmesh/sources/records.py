@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagmesh.functions.jsonvalues import get, iso_timestamp, string_list, with_single_object
+from tagmesh.functions.jsonvalues import get, get_integer, iso_timestamp, string_list, with_single_object
 
 RECORD_DDL = (
     "topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, "
@@ -45,7 +45,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         *[c for c in records.columns],
         "reason",
         ok.alias("ok"),
-        F.when(ok, get(F.col("__v"), "$.post_id", "bigint")).alias("post_id"),
+        F.when(ok, get_integer(F.col("__v"), "$.post_id")).alias("post_id"),
         F.when(ok, iso_timestamp(get(F.col("__v"), "$.ts", "string"))).alias("ts"),
         F.when(ok, tags).alias("tags"),
     )

@@ -20,6 +20,7 @@ from tagmesh.functions.tags import tag_pairs, tag_set
 from tagmesh.functions.timecols import duration_seconds, utc_day, window_start
 from tagmesh.operators.components import components_with_stats
 from tagmesh.operators.history import HistoryStore
+from tagmesh.operators.pairs import explode_pairs
 from tagmesh.operators.ranking import pair_order, rank_pairs, rank_within, top_within
 from tagmesh.sources.archive import archive_messages, parse_lines
 from tagmesh.sources.feeds import (
@@ -258,6 +259,49 @@ def event_time_pair_counts(records: DataFrame, out: str, window="1 second", avai
     return _count_by_event_time(records, out, lambda time: window_start(time, window), available_now)
 
 
+class LateCorrections:
+    """Traces what late messages change: pair counts per event-time window, in time and late.
+
+    A message is late if its record was appended ``grace`` or more after the end
+    of its window, so neither batches nor restarts matter.  ``on_time/`` and
+    ``late/`` hold what every batch adds to the counts, ``late_messages/`` every
+    late message with its delay past the window's end.
+    """
+
+    def __init__(self, spark: SparkSession, out: str, window="1 second", grace="10 seconds"):
+        self.spark, self.out, self.window, self.grace = spark, out, window, grace
+        self.on_time, self.late = (BatchCounts(spark, os.path.join(out, part)) for part in ("on_time", "late"))
+
+    def _handle_batch(self, messages: DataFrame, batch_id: int) -> None:
+        start = window_start(F.coalesce("ts", "timestamp"), self.window)
+        end = F.unix_micros("window_start") + duration_seconds(self.window) * 1_000_000
+        delay = (F.unix_micros("timestamp") - end).alias("delay_us")
+        late = F.col("delay_us") >= duration_seconds(self.grace) * 1_000_000
+        timed = messages.withColumn("window_start", start).select("*", delay).withColumn(
+            "late", late & F.col("ts").isNotNull()).persist()
+        try:
+            timed.where("late").select("partition", "offset", "timestamp", "ts", "delay_us").write.mode("overwrite").parquet(
+                os.path.join(self.out, "late_messages", f"batch={batch_id}"))
+            for counts, rows in ((self.on_time, timed.where("not late")), (self.late, timed.where("late"))):
+                counts.write_batch(explode_pairs(rows, keep=("window_start",)), batch_id)
+        finally:
+            timed.unpersist()
+
+    def start(self, records: DataFrame, available_now: bool = True) -> StreamingQuery:
+        messages = decode_records(records).where("ok").select("partition", "offset", "timestamp", "ts", "tags")
+        return _run(messages.writeStream.foreachBatch(self._handle_batch), available_now,
+                    os.path.join(self.out, "checkpoints", "corrections"))
+
+    def corrections(self) -> DataFrame:
+        """``(window_start, tag_a, tag_b, n_on_time, n_late)`` for pairs that late messages hold."""
+        late = self.late.totals().withColumnRenamed("n", "n_late")
+        on_time = self.on_time.totals().withColumnRenamed("n", "n_on_time")
+        return late.join(on_time, BatchCounts.KEY, "left").select(*BatchCounts.KEY, F.coalesce("n_on_time", F.lit(0)).alias("n_on_time"), "n_late")
+
+    def late_messages(self) -> DataFrame:
+        return self.spark.read.parquet(os.path.join(self.out, "late_messages")).drop("batch")
+
+
 def sliding_pair_counts(records: DataFrame, out: str, length="1 minute", slide="10 seconds",
                         available_now: bool = True) -> BatchCounts:
     """Pair counts per sliding event-time window of ``length`` every ``slide``."""
