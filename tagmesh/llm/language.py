@@ -173,7 +173,8 @@ def add_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text",
         if not model.languages:
             return [["und"] * len(texts), np.zeros(len(texts))]
         p = model.probabilities(texts)
-        lettered = np.array([LETTER.search(t.decode("utf-8", "replace")) is not None for t in texts], bool)
+        # The pattern also finds numbers such as one half, which are no letters.
+        lettered = np.array([any(m[0].isalpha() for m in LETTER.finditer(t.decode("utf-8", "replace"))) for t in texts], bool)
         names = [model.languages[k] if known else "und" for k, known in zip(p.argmax(axis=1), lettered)]
         return [names, np.where(lettered, np.clip(p.max(axis=1), 0, 1), 0.0)]
 

@@ -55,7 +55,7 @@ def test_every_position_counts_and_texts_do_not_mix():
 
 def test_odd_rows(spark):
     rng = random.Random(2)
-    rows = [(None, "the and", None), (1, None, "aa"), (2, "", "bb"), (3, "12 34 !?", "aa"), (4, text(rng, "aa", 200_000), "aa"),
+    rows = [(None, "the and", None), (1, None, "aa"), (2, "", "bb"), (3, "12 ½² !?", "aa"), (4, text(rng, "aa", 200_000), "aa"),
             (5, text(rng, "bb", 50), "bb"), (5, text(rng, "bb", 50), "bb")]
     docs = spark.createDataFrame(rows, DOCS)
     found = sorted(((r.doc_id or 0), r.lang_pred) for r in add_languages(docs, train_languages(docs)).collect())
