@@ -160,12 +160,14 @@ class CooccurrenceJob:
     ``feeds/topic=<topic>/``, ``quarantine/`` and ``checkpoints/``.
     """
 
-    CLUSTERS_TOPIC = "trending_clusters"
+    CLUSTERS_TOPIC = "trending_clusters"  # one record per tag
+    CLUSTER_LIST_TOPIC = "trending_cluster_list"  # one record per cluster, for a live view
     FIELDS = {
         VOLUME_TOPIC: "n_messages BIGINT",
         PAIRS_TOPIC: "rank BIGINT, tag_a STRING, tag_b STRING, n BIGINT",
         TRENDING_TOPIC: "rank BIGINT, tag_a STRING, tag_b STRING, n BIGINT",
         CLUSTERS_TOPIC: "tag STRING, cluster_id STRING, cluster_size BIGINT, cluster_weight BIGINT",
+        CLUSTER_LIST_TOPIC: "position BIGINT, cluster_id STRING, tags ARRAY<STRING>, cluster_size BIGINT, cluster_weight BIGINT",
     }
 
     def __init__(self, spark: SparkSession, out: str, sink=None, window="1 second", k: int = 5,
@@ -197,8 +199,9 @@ class CooccurrenceJob:
             if self.clusters:
                 top = ranked.where(F.col("is_pair") & (F.col("rank") <= self.k) & (F.col("n") >= self.min_count))
                 groups = trending_clusters(top)
-                publish(groups.select("window_start", F.lit(self.CLUSTERS_TOPIC).alias("topic"),
-                                      F.to_json(F.struct("*")).alias("value")), self.sink, batch_id)
+                records = [rows.select("window_start", F.lit(topic).alias("topic"), F.to_json(F.struct("*")).alias("value"))
+                           for topic, rows in ((self.CLUSTERS_TOPIC, groups), (self.CLUSTER_LIST_TOPIC, cluster_lists(groups)))]
+                publish(records[0].unionByName(records[1]), self.sink, batch_id)
         finally:
             ranked.unpersist()
 
@@ -244,6 +247,14 @@ def trending_clusters(top: DataFrame) -> DataFrame:
                         F.col("size").alias("cluster_size"), F.col("weight").alias("cluster_weight"))
 
 
+def cluster_lists(groups: DataFrame) -> DataFrame:
+    """One row per window and cluster with its sorted ``tags``; the heaviest has ``position`` 1."""
+    lists = groups.groupBy("window_start", "cluster_id", "cluster_size", "cluster_weight").agg(
+        F.sort_array(F.collect_list("tag")).alias("tags"))
+    return rank_within(lists, ["window_start"], [F.col("cluster_weight").desc(), F.col("cluster_id")], "position").select(
+        "window_start", "position", "cluster_id", "tags", "cluster_size", "cluster_weight")
+
+
 def _count_by_event_time(records: DataFrame, out: str, window, available_now: bool) -> BatchCounts:
     """Count the pairs of every message in the window or windows that ``window`` gives for its event time."""
     store = BatchCounts(records.sparkSession, os.path.join(out, "counts"))

@@ -85,7 +85,16 @@ def test_cooccurrence_job_restart_equals_batch(spark, scratch):
     ranked = want.select("window_start", "rank", "tag_a", "tag_b", "n")
     assert rows(job.feed("groups_count")) == rows(ranked)
     assert rows(job.feed("trending_tags_pair")) == rows(ranked.where("rank <= 5"))
-    assert rows(job.feed(job.CLUSTERS_TOPIC)) == rows(jobs.trending_clusters(ranked.where("rank <= 5")))
+    clusters = jobs.trending_clusters(ranked.where("rank <= 5"))
+    assert rows(job.feed(job.CLUSTERS_TOPIC)) == rows(clusters)
+    assert rows(job.feed(job.CLUSTER_LIST_TOPIC)) == rows(jobs.cluster_lists(clusters))
+
+
+def test_cluster_lists_put_the_heaviest_first(spark):
+    edges = spark.createDataFrame([(1, "c", "d", 2), (1, "b", "d", 1), (1, "x", "y", 3), (1, "p", "q", 9), (2, "a", "b", 1)],
+                                  "window_start int, tag_a string, tag_b string, n bigint")
+    assert rows(jobs.cluster_lists(jobs.trending_clusters(edges))) == [
+        (1, 1, "p", ("p", "q"), 2, 9), (1, 2, "b", ("b", "c", "d"), 3, 3), (1, 3, "x", ("x", "y"), 2, 3), (2, 1, "a", ("a", "b"), 2, 1)]
 
 
 def test_replayed_batch_changes_nothing(spark, scratch):
