@@ -37,7 +37,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: White space this long exhausts the fast encoder's pattern engine; such texts go to the slower one.
 LONG_SPACE = re.compile(r"\s{10000}")
 #: Window alignments kept per task before the store of them starts anew.
-MAX_WINDOWS = 1 << 17
+MAX_WINDOWS = 1 << 18
 
 
 class ByteTokenizer:
@@ -173,11 +173,11 @@ def link_support(aligned: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, times, best = known.value
-        for batch in batches:
+        for batch in (whole.slice(start, 256) for whole in batches for start in range(0, len(whole), 256)):
             links = batch.column(len(kept))
             ends = links.offsets.to_numpy().astype(np.int64)
-            at = np.searchsorted(pairs, links.flatten().to_numpy())
             ends -= ends[0]
+            at = np.searchsorted(pairs, links.flatten().to_numpy())
             sums = [np.concatenate(([0], np.cumsum(v[at], dtype=np.int64)))[ends] for v in (best, times)]
             found = [np.diff(ends), *(np.diff(s) for s in sums)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *map(pa.array, found)], names=[*kept, "n_links", "n_best", "count_sum"])
