@@ -83,15 +83,17 @@ class Aligner:
 
     def __init__(self, byte_path: str, piece_path: str):
         self.sides = (ByteTokenizer(byte_path), PieceTokenizer(piece_path))
+        if max(len(side.tokens) for side in self.sides) > 1 << 16:
+            raise ValueError("a vocabulary has more than 65,536 tokens")
         self._sizes = [[*map(len, side.tokens)] for side in self.sides]
         self._lengths = [*map(np.array, self._sizes)]
         self._spaced = [np.array([t.startswith(b" ") for t in side.tokens]) for side in self.sides]
         self._windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
 
     def _window(self, a: bytes, b: bytes) -> tuple[str, bytes]:
-        """Groups of a window as text, and its linked tokens as 64-bit numbers ``a << 32 | b``."""
+        """Groups of a window as text, and its linked tokens as 32-bit numbers ``a << 16 | b``."""
         a, b = memoryview(a).cast("I").tolist(), memoryview(b).cast("I").tolist()
-        (size_a, size_b), groups, links = self._sizes, [], array("q")
+        (size_a, size_b), groups, links = self._sizes, [], array("I")
         ahead = i = j = from_a = from_b = 0  # by how many bytes the first side is ahead
         for token in a:
             ahead, i = ahead + size_a[token], i + 1
@@ -100,18 +102,18 @@ class Aligner:
             if not ahead:
                 groups.append(f"{token}|{b[from_b]}" if i - from_a == j - from_b == 1 else
                               f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
-                links.append(token << 32 | b[j - 1])
+                links.append(token << 16 | b[j - 1])
                 from_a, from_b = i, j
         return ";".join(groups), links.tobytes()
 
     def align(self, text: bytes) -> tuple[int, int, str, np.ndarray]:
         """Tokens on either side, groups as text and linked tokens; nothing if a side changes the text."""
         if not text:
-            return 0, 0, "", np.zeros(0, np.int64)
+            return 0, 0, "", np.zeros(0, np.int32)
         string, whole = text.decode(), b" " + text
         a, b = self.sides[0].encode(" " + string), self.sides[1].encode(string)
         if any(b"".join(map(side.tokens.__getitem__, ids)) != whole for side, ids in zip(self.sides, (a, b))):
-            return 0, 0, "", np.zeros(0, np.int64)
+            return 0, 0, "", np.zeros(0, np.int32)
         starts, packed = [], []
         for ids, lengths, spaced in zip((a, b), self._lengths, self._spaced):
             ids = np.array(ids, np.uint32)
@@ -130,7 +132,7 @@ class Aligner:
         if len(self._windows) > MAX_WINDOWS:
             self._windows.clear()
         groups, links = zip(*found)
-        return len(a), len(b), ";".join(groups), np.frombuffer(b"".join(links), np.int64)
+        return len(a), len(b), ";".join(groups), np.frombuffer(b"".join(links), np.int32)
 
 
 @lru_cache(maxsize=2)
@@ -145,7 +147,8 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, text_col: str
 
     ``token_groups`` lists the smallest runs of tokens that cover the same
     bytes, as ``a1,a2|b1;a3|b2,b3`` with token ids of either side.  ``links``
-    holds one number per group, ``a << 32 | b``, for its two last tokens.
+    holds one number per group for its two last tokens: the 32 bits of ``a << 16 | b``.
+    So a vocabulary may have at most 65,536 tokens.
     A null or empty text has no tokens, and neither has one whose bytes a
     tokenizer does not give back.  Repeated rows come back as often.
     The two paths name vocabulary files that every task can open.
@@ -153,7 +156,7 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, text_col: str
     def compute(texts: list[bytes]):
         return zip(*map(_aligner(byte_path, piece_path).align, texts))
 
-    return map_texts(docs, text_col, compute, "n_a bigint, n_b bigint, token_groups string, links array<bigint>", list(carry))
+    return map_texts(docs, text_col, compute, "n_a bigint, n_b bigint, token_groups string, links array<int>", list(carry))
 
 
 def link_support(aligned: DataFrame) -> DataFrame:
@@ -164,10 +167,10 @@ def link_support(aligned: DataFrame) -> DataFrame:
     second side to its most frequent partner, ties included.
     """
     counts = aligned.select(F.explode("links").alias("link")).groupBy("link").count().toPandas().sort_values("link")
-    pairs, times = counts["link"].to_numpy(np.int64), counts["count"].to_numpy(np.int64)
-    most = np.zeros(int((pairs & 0xFFFFFFFF).max(initial=0)) + 1, np.int64)
-    np.maximum.at(most, pairs & 0xFFFFFFFF, times)
-    known = aligned.sparkSession.sparkContext.broadcast((pairs, times, times == most[pairs & 0xFFFFFFFF]))
+    pairs, times = counts["link"].to_numpy(np.int32), counts["count"].to_numpy(np.int64)
+    most = np.zeros(int((pairs & 0xFFFF).max(initial=0)) + 1, np.int64)
+    np.maximum.at(most, pairs & 0xFFFF, times)
+    known = aligned.sparkSession.sparkContext.broadcast((pairs, times, times == most[pairs & 0xFFFF]))
     kept = [c for c in aligned.columns if c not in ("links", "n_links", "n_best", "count_sum")]
     added = "n_links bigint, n_best bigint, count_sum bigint"
 
