@@ -175,6 +175,7 @@ def link_support(aligned: DataFrame) -> DataFrame:
     added = "n_links bigint, n_best bigint, count_sum bigint"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _aligner.cache_clear()  # a reused worker may still hold the windows of the alignment
         pairs, times, best = known.value
         for batch in (whole.slice(start, 256) for whole in batches for start in range(0, len(whole), 256)):
             links = batch.column(len(kept))
