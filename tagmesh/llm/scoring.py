@@ -3,6 +3,8 @@
 A word's probability is that of its class, given the words before it, times its
 share of the class.  The class softmax adds hashed weights of n-gram and skip
 features: the last word, the one before it, and pairs of earlier classes.
+Classes come in groups: one softmax chooses the group, a second one the class
+within it, so a position handles two short rows of weights, not one for every class.
 Frequent words have classes of their own, the others share one by their ending.
 Shares within a class come from the counts of all training words.
 
@@ -34,6 +36,8 @@ from tagmesh.sources.tables import materialize, read_table
 ENDINGS, FREQUENT = 40, 23
 CLASSES = ENDINGS + FREQUENT + 1
 END = CLASSES - 1
+#: Classes of a group, which is also the number of groups.
+GROUP = 8
 #: Rows of each feature's weight table.
 ROWS = 4_096
 #: Most frequent words whose counts go to every task.
@@ -102,10 +106,10 @@ def count_words(docs: DataFrame, text_col: str) -> DataFrame:
 
         for batch in batches:
             for text in batch.column(0):
-                found = np.bincount(vocabulary.numbers(words(text.as_py() or b"")), minlength=len(totals))
-                if len(found) > len(totals):
-                    totals = np.concatenate([totals, np.zeros(max(len(found), 2 * len(totals)) - len(totals), np.int64)])
-                totals[: len(found)] += found
+                found = vocabulary.numbers(words(text.as_py() or b""))
+                if len(vocabulary) > len(totals):
+                    totals = np.concatenate([totals, np.zeros(2 * len(vocabulary) - len(totals), np.int64)])
+                np.add.at(totals, found, 1)
                 if len(vocabulary) > REMEMBERED:
                     totals = totals[: len(vocabulary)]
                     yield packed()
@@ -118,14 +122,18 @@ def count_words(docs: DataFrame, text_col: str) -> DataFrame:
 
 
 class ClassModel:
-    """Log-linear weights of classes for hashed features of the words before."""
+    """Log-linear weights of class groups, and of classes within a group, for hashed features of the words before.
+
+    Each feature's table has ``GROUP + 1`` rows for every hashed value: one for
+    the classes of each group, then one for the groups.
+    """
 
     def __init__(self, weights: np.ndarray | None = None):
-        self.weights = np.zeros((4, ROWS, CLASSES), np.float32) if weights is None else weights
+        self.weights = np.zeros((4, ROWS * (GROUP + 1), GROUP), np.float32) if weights is None else weights
 
     @staticmethod
     def features(hashed: np.ndarray, classes: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """Weight rows (feature, position) from each position's word, hashed to a row, and class.
+        """Hashed features (feature, position) from each position's word, hashed to a row, and class.
 
         ``place`` counts from each text's start; before it stands its end.
         """
@@ -135,65 +143,51 @@ class ClassModel:
         one, two, three = (before(classes, k, END) for k in (1, 2, 3))
         return np.stack([before(hashed, 1, 0), before(hashed, 2, 0), one * 64 + two, two * 64 + three])
 
-    def chances(self, rows: np.ndarray) -> np.ndarray:
-        """Probabilities (position, class)."""
+    @staticmethod
+    def choices(features: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weight rows (feature, choice) and what was chosen: first every position's group, then its class in there."""
+        group, member = np.divmod(classes.astype(np.uint16), np.uint16(GROUP))
+        rows = features * np.uint16(GROUP + 1)
+        return np.concatenate([rows + np.uint16(GROUP), rows + group], axis=1), np.concatenate([group, member])
+
+    def _sums(self, rows: np.ndarray) -> np.ndarray:
         z = self.weights[0].take(rows[0], axis=0)
         for table, row in zip(self.weights[1:], rows[1:]):
             z += table.take(row, axis=0)
-        z -= z.max(axis=1, keepdims=True)
-        np.exp(z, out=z)
-        z /= z.sum(axis=1, keepdims=True)
         return z
 
-    def of_classes(self, rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    def of_classes(self, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """Log probability of each position's own class."""
-        found = np.empty(len(wanted))
-        for start in range(0, len(wanted), 2048):
-            part = slice(start, start + 2048)
-            z = self.weights[0].take(rows[0, part], axis=0)
-            for table, row in zip(self.weights[1:], rows[1:, part]):
-                z += table.take(row, axis=0)
-            own = z[np.arange(len(z)), wanted[part]]
-            found[part] = own - np.log(np.exp(z, out=z).sum(axis=1))
+        found = np.empty(len(classes))
+        for start in range(0, len(classes), 8192):
+            part = slice(start, start + 8192)
+            rows, chosen = self.choices(features[:, part], classes[part])
+            z = self._sums(rows)
+            own = z[np.arange(len(z)), chosen]
+            found[part] = (own - np.log(np.exp(z, out=z) @ np.ones(GROUP, z.dtype))).reshape(2, -1).sum(axis=0)
         return found
 
-    def step_through(self, rows: np.ndarray, wanted: np.ndarray, rate: float, seen: np.ndarray, order: np.ndarray,
-                     batch: int = 4096) -> None:
+    def step_through(self, features: np.ndarray, classes: np.ndarray, rate: float, seen: np.ndarray, order: np.ndarray,
+                     batch: int = 32_768) -> None:
         """Gradient steps over all positions in ``order``, each weight with its own pace (AdaGrad), kept in ``seen``."""
         for start in range(0, len(order), batch):
             part = order[start : start + batch]
-            rows_in = rows.take(part, axis=1)
-            slope = self.chances(rows_in)
-            slope[np.arange(len(part)), wanted[part]] -= 1
-            for table, memory, row in zip(self.weights, seen, rows_in):
-                used, g = _row_sums(slope, row)
+            rows, chosen = self.choices(features.take(part, axis=1), classes[part])
+            # Weights are clipped between rounds and steps are short, so this does not overflow.
+            slope = np.exp(self._sums(rows))
+            slope /= (slope @ np.ones(GROUP, slope.dtype))[:, None]
+            slope[np.arange(len(slope)), chosen] -= 1
+            # A complex number holds two neighbouring weights, which halves the additions.
+            slope = slope.view(np.complex64).ravel()
+            for table, memory, row in zip(self.weights, seen, rows):
+                pairs = np.zeros(table.size // 2, np.complex64)
+                np.add.at(pairs, (row.astype(np.int64)[:, None] * (GROUP // 2) + np.arange(GROUP // 2)).ravel(), slope)
+                g = pairs.view(np.float32).reshape(table.shape)
                 g /= np.sqrt(np.float32(batch))
-                pace = memory.take(used, axis=0)
-                pace += g * g
-                memory[used] = pace
+                memory += g * g
                 g *= rate
-                g /= np.sqrt(pace, out=pace)
-                table[used] -= g
-
-
-def _row_sums(values: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys and the sum of each one's rows.
-
-    Long runs are summed one by one and short ones side by side, which takes
-    half the time of ``np.add.reduceat``.
-    """
-    order = np.argsort(keys, kind="stable")
-    ordered = keys[order]
-    first = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
-    sizes = np.diff(first, append=len(keys))
-    sums = values.take(order[first], axis=0)
-    for i in np.flatnonzero(sizes > 8):
-        sums[i] = np.ones(sizes[i], values.dtype) @ values.take(order[first[i] : first[i] + sizes[i]], axis=0)
-    left = np.flatnonzero((sizes > 1) & (sizes <= 8))
-    for k in range(1, 8):
-        sums[left] += values.take(order[first[left] + k], axis=0)
-        left = left[sizes[left] > k + 1]
-    return ordered[first], sums
+                g /= np.sqrt(memory)
+                table -= g
 
 
 def _places(sizes: np.ndarray) -> np.ndarray:
@@ -235,8 +229,8 @@ def train_classes(docs: DataFrame, shared: SharedCounts, n_words: int, text_col:
                 for start, stop in text_groups(8 * sizes):
                     hashed, classes = (np.frombuffer(b"".join(batch.column(i).slice(start, stop - start).to_pylist()), kind)
                                        for i, kind in enumerate((np.uint16, np.uint8)))
-                    rows = model.features(hashed, classes, _places(sizes[start:stop]))
-                    model.step_through(rows, classes, 0.3 / (1 + turn), seen, rng.permutation(len(classes)))
+                    features = model.features(hashed, classes, _places(sizes[start:stop]))
+                    model.step_through(features, classes, 0.3 / (1 + turn), seen, rng.permutation(len(classes)))
                     n += len(classes)
             if n:
                 pieces = [piece.tobytes() for piece in np.split(np.clip(model.weights, -20, 20).ravel(), PIECES)]
@@ -252,7 +246,7 @@ def train_classes(docs: DataFrame, shared: SharedCounts, n_words: int, text_col:
             average, "piece int, weights binary").collect()
         if not found:
             return ClassModel()
-        weights = np.frombuffer(b"".join(w for _, w in sorted(found)), np.float32).reshape(4, ROWS, CLASSES)
+        weights = np.frombuffer(b"".join(w for _, w in sorted(found)), np.float32).reshape(4, -1, GROUP)
     return ClassModel(weights)
 
 
