@@ -40,12 +40,15 @@ def digest(payload: bytes) -> str:
 
 def unzipped(content: bytes) -> bytes:
     """Content of a file that may be one or several gzip members; a cut one yields what it holds."""
-    parts = []
-    while content[:2] == b"\x1f\x8b":
+    parts, at = [], 0
+    while content[at : at + 2] == b"\x1f\x8b":
         member = zlib.decompressobj(31)
-        parts.append(member.decompress(content))
-        content = member.unused_data
-    return b"".join(parts) or content
+        while at < len(content) and not member.eof:
+            # Small pieces, as a member copies what it was given beyond its end.
+            piece = content[at : at + 16_384]
+            parts.append(member.decompress(piece))
+            at += len(piece) - len(member.unused_data)
+    return b"".join(parts) if parts else content
 
 
 def http_parts(block: bytes) -> tuple[bytes, bytes]:

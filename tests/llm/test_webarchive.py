@@ -4,8 +4,9 @@ import base64
 import gzip
 import hashlib
 import os
+import time
 
-from tagmesh.llm.webarchive import arc_records, convert_arc, read_warc
+from tagmesh.llm.webarchive import arc_records, convert_arc, read_warc, unzipped
 
 HEADERS = {1: b"URL IP-address Archive-date Content-type Archive-length",
            2: b"URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length"}
@@ -59,3 +60,17 @@ def test_damaged_archives(spark, scratch):
     assert [r[-1] for r in arc_records(whole[:-9])] == [False, True]
     assert list(arc_records(b"")) == []
     assert converted(spark, scratch, {"empty.arc": b"", "header.arc": archive(1, [])}) == []
+
+
+def test_archives_of_many_gzip_members():
+    parts = [os.urandom(n) for n in (0, 1, 16_000, 16_384, 50_000)]
+    assert unzipped(b"".join(map(gzip.compress, parts))) == b"".join(parts)
+    assert unzipped(gzip.compress(b"")) == b"" and unzipped(b"plain") == b"plain"
+    assert b"".join(parts).startswith(unzipped(gzip.compress(b"".join(parts))[:40_000]))
+
+    def seconds(members):
+        start = time.process_time()
+        unzipped(gzip.compress(os.urandom(8_000)) * members)
+        return time.process_time() - start
+
+    assert seconds(8_000) < 3 * seconds(4_000) + 0.1
