@@ -93,6 +93,8 @@ class Aligner:
     def _window(self, a: bytes, b: bytes) -> tuple[str, bytes]:
         """Groups of a window as text, and its linked tokens as 32-bit numbers ``a << 16 | b``."""
         a, b = memoryview(a).cast("I").tolist(), memoryview(b).cast("I").tolist()
+        if len(a) == 1 or len(b) == 1:
+            return f"{','.join(map(str, a))}|{','.join(map(str, b))}", array("I", [a[-1] << 16 | b[-1]]).tobytes()
         (size_a, size_b), groups, links = self._sizes, [], array("I")
         ahead = i = j = from_a = from_b = 0  # by how many bytes the first side is ahead
         for token in a:
@@ -197,8 +199,7 @@ def document_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     aligned = align_tokens(read_table(spark, data_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
                            os.path.join(folder, "piece_bpe_32k.model"))
     groups = F.col("token_groups")
-    n_groups = F.when(groups == "", 0).otherwise(F.length(groups) - F.length(F.replace(groups, F.lit(";"))) + 1)
     stored = materialize(aligned.select(
-        "doc_id", "n_a", "n_b", n_groups.cast("bigint").alias("n_groups"),
+        "doc_id", "n_a", "n_b", F.size("links").cast("bigint").alias("n_groups"),
         F.when(groups == "", "").otherwise(F.sha2(groups, 256)).alias("groups_sha256"), "links"), "token-links")
     return link_support(stored)
