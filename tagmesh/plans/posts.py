@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tagmesh.functions.tags import normalise_search_tag_py, tag_set
 from tagmesh.functions.timecols import parse_bound_py
 from tagmesh.operators import messages as msg
-from tagmesh.operators import pairs, sketches, tagsets
+from tagmesh.operators import pairs, sketches, tagsets, trends
 from tagmesh.operators.history import HistoryStore, scan_history
 from tagmesh.operators.ranking import global_position
 from tagmesh.sources.feeds import encode_messages
@@ -108,6 +108,11 @@ def frequent_tag_sets(spark, data_dir, one_in=200):
     return tagsets.frequent_tag_sets(tagsets.post_tag_sets(tweets(spark, data_dir)), one_in)
 
 
+def trend_setters(spark, data_dir, k=10):
+    """Accounts that use tag pairs before these are among a day's ``k`` most used."""
+    return trends.trend_setters(tagsets.post_tag_sets(tweets(spark, data_dir)), k)
+
+
 def approx_distinct_tags(spark, data_dir):
     """HyperLogLog++ distinct tags per hour."""
     return sketches.approx_distinct_tags(messages(spark, data_dir), "1 hour")
