@@ -9,6 +9,8 @@ segment is close too, so each fingerprint asks a segment's table for its own
 value and for the values in a small Hamming ball around it; every match is
 then held against the full distance.  No link is missed.  Copies share one
 fingerprint, so a group of copies of any size takes part as a single row.
+Tables that grow with the documents meet in merge joins: none is gathered in
+the driver's memory to be broadcast, however small Spark takes it to be.
 """
 
 from __future__ import annotations
@@ -79,7 +81,7 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 4, tables: int = 3) ->
     stored = prints.select(F.col("id").alias("b"), F.col("fingerprint").alias("fb"), F.explode(held).alias("s")).select(
         "b", "fb", F.col("s.t").alias("t"), F.col("fb").bitwiseAND(F.col("s.m")).alias("v"))
     near = (F.col("fa") < F.col("fb")) & (F.bit_count(F.col("fa").bitwiseXOR(F.col("fb"))) <= max_bits)
-    return asking.join(stored, (asking.t == stored.t) & (asking.v == stored.v) & near).select("a", "b")
+    return asking.join(stored.hint("merge"), (asking.t == stored.t) & (asking.v == stored.v) & near).select("a", "b")
 
 
 def near_duplicates(
@@ -100,9 +102,9 @@ def near_duplicates(
     classes = materialize(prints.groupBy("fingerprint").agg(F.min(id_col).alias("id")), "fingerprint-classes")
     labels = connected_components(close_fingerprints(classes.where("id is not null"), max_bits), "a", "b")
     groups = materialize(
-        classes.join(labels, classes.id == labels.node, "left").select(
+        classes.join(labels.hint("merge"), classes.id == labels.node, "left").select(
             "fingerprint", F.coalesce("component", "id").alias("component_id")), "fingerprint-groups")
-    return prints.join(groups, "fingerprint").select(
+    return prints.join(groups.hint("merge"), "fingerprint").select(
         id_col, F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 

@@ -9,6 +9,8 @@ Graphs can be split into independent groups (for example one graph per
 time window) by ``group`` columns.  Each step is written to the shared folder,
 which cuts lineage and leaves every join between two stored tables: adaptive
 execution can then split the rows of a node with very many neighbours.
+Joins are merge joins: stored tables pack labels so well that Spark takes a
+huge one for small, and would gather it in the driver's memory to broadcast it.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ def _large_star(e: DataFrame, g: list[str]) -> DataFrame:
     # m(u) = smallest of u and its smaller neighbours; every larger neighbour
     # v of u is re-attached to m(u).
     mins = materialize(e.groupBy(*g, F.col("v").alias("u")).agg(F.min("u").alias("m")), "component-minima")
-    joined = e.join(mins, g + ["u"], "left")
+    joined = e.join(mins.hint("merge"), g + ["u"], "left")
     return joined.select(*g, F.coalesce("m", "u").alias("u"), "v").distinct()
 
 
@@ -31,7 +33,7 @@ def _small_star(e: DataFrame, g: list[str]) -> DataFrame:
     # For each node v, m(v) = smallest neighbour; v and all its smaller
     # neighbours are attached to m(v).
     mins = materialize(e.groupBy(*g, "v").agg(F.min("u").alias("m")), "component-minima")
-    joined = e.join(mins, g + ["v"])
+    joined = e.join(mins.hint("merge"), g + ["v"])
     to_node = joined.select(*g, F.col("m").alias("u"), "v")
     to_smaller = joined.where(F.col("u") != F.col("m")).select(*g, F.col("m").alias("u"), F.col("u").alias("v"))
     return to_node.unionByName(to_smaller).distinct()
@@ -41,7 +43,8 @@ def _is_star_forest(e: DataFrame, g: list[str]) -> bool:
     """True when every leaf has one parent and no parent is itself a leaf."""
     multi_parent = e.groupBy(*g, "v").count().where(F.col("count") > 1).select(*g, F.col("v").alias("x"))
     leaves = e.select(*g, F.col("v").alias("u"))
-    parent_is_leaf = e.select(*g, "u").join(leaves, g + ["u"], "left_semi").select(*g, F.col("u").alias("x"))
+    parent_is_leaf = e.select(*g, "u").join(leaves.hint("merge"), g + ["u"], "left_semi").select(
+        *g, F.col("u").alias("x"))
     return multi_parent.unionByName(parent_is_leaf).isEmpty()
 
 
@@ -66,7 +69,7 @@ def connected_components(edges: DataFrame, src: str, dst: str, group=(), max_rou
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     parent = e.select(*g, F.col("v").alias("node"), F.col("u").alias("component"))
-    return nodes.join(parent, g + ["node"], "left").select(
+    return nodes.join(parent.hint("merge"), g + ["node"], "left").select(
         *g, "node", F.coalesce("component", "node").alias("component")
     )
 
@@ -84,14 +87,14 @@ def components_with_stats(weighted: DataFrame, group=(), weight: str | None = "n
         weighted.select(*g, "tag_a", "tag_b", *([weight] if weight is not None else [])), "component-weights")
     labels = connected_components(weighted, "tag_a", "tag_b", g).withColumnRenamed("node", "tag")
     sizes = labels.groupBy(*g, "component").agg(F.count(F.lit(1)).alias("size"))
-    out = labels.join(sizes, g + ["component"])
+    out = labels.join(sizes.hint("merge"), g + ["component"])
     if weight is None:
         return out.select(*g, "tag", "component", "size")
     edge_label = weighted.select(*g, F.col("tag_a").alias("tag"), F.col(weight).alias("w")).join(
-        labels, g + ["tag"]
+        labels.hint("merge"), g + ["tag"]
     )
     weights = edge_label.groupBy(*g, "component").agg(F.sum("w").cast("bigint").alias("weight"))
-    return out.join(weights, g + ["component"]).select(*g, "tag", "component", "size", "weight")
+    return out.join(weights.hint("merge"), g + ["component"]).select(*g, "tag", "component", "size", "weight")
 
 
 def cooccurrence_components(messages: DataFrame, min_count: int = 2) -> DataFrame:

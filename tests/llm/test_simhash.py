@@ -71,3 +71,12 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 1, 4, 6]
     assert near_duplicates(docs.limit(0)).count() == drop_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_growing_tables_are_never_broadcast(spark, scratch, capsys):
+    spark.range(2000).selectExpr("id", "xxhash64(id) AS fingerprint").write.parquet(f"{scratch}/prints")
+    close_fingerprints(spark.read.parquet(f"{scratch}/prints")).explain()
+    spark.range(50).selectExpr("id AS doc_id", "'made up ' || id AS text").write.parquet(f"{scratch}/docs")
+    near_duplicates(spark.read.parquet(f"{scratch}/docs")).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans

@@ -93,3 +93,10 @@ def test_approx_distinct_tags_close(spark):
     exact = {r[0]: r[1] for r in sets.groupBy("w").agg(F.countDistinct("t")).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+
+
+def test_component_labels_are_never_broadcast(spark, capsys):
+    edges = spark.range(20).selectExpr("id AS a", "id + 1 AS b")
+    connected_components(edges, "a", "b").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
