@@ -117,7 +117,7 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     found = near_duplicates(docs, id_col, text_col, shingle, max_bits)
     stay = found.where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_stays")).distinct()
     once = Window.partitionBy(id_col).orderBy(id_col)
-    known = docs.join(stay, F.col(id_col) == F.col("_stays"), "left_semi")
+    known = docs.join(stay.hint("merge"), F.col(id_col) == F.col("_stays"), "left_semi")
     known = known.withColumn("_copy", F.row_number().over(once)).where("_copy = 1").drop("_copy")
     return known.unionByName(docs.where(F.col(id_col).isNull()))
 

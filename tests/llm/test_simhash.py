@@ -78,5 +78,6 @@ def test_growing_tables_are_never_broadcast(spark, scratch, capsys):
     close_fingerprints(spark.read.parquet(f"{scratch}/prints")).explain()
     spark.range(50).selectExpr("id AS doc_id", "'made up ' || id AS text").write.parquet(f"{scratch}/docs")
     near_duplicates(spark.read.parquet(f"{scratch}/docs")).explain()
+    drop_near_duplicates(spark.read.parquet(f"{scratch}/docs")).explain()
     plans = capsys.readouterr().out
-    assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans
+    assert plans.count("SortMergeJoin") == 4 and "Broadcast" not in plans
