@@ -147,6 +147,35 @@ class BatchCounts:
         return BatchCounts(self.spark, target)
 
 
+class SlidingCounts(BatchCounts):
+    """Counts per step of ``slide`` seconds, added up on read to windows of ``steps`` steps.
+
+    So every pair of a message is stored once, not once per window that holds it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, slide: int, steps: int):
+        super().__init__(spark, path)
+        self.slide, self.steps = slide, steps
+
+    def _in_windows(self, rows: DataFrame) -> DataFrame:
+        """``rows`` once for each window that holds their step, under that window's start."""
+        starts = F.transform(F.sequence(F.lit(0), F.lit(self.steps - 1)), lambda i: F.timestamp_micros(
+            F.unix_micros("window_start") - i * F.lit(self.slide * 1_000_000)))
+        return rows.select(F.explode(starts).alias("window_start"), "tag_a", "tag_b", "n")
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        # Dealt by pair, a pair's steps meet in one task, and their windows are made and summed there.
+        return super()._summed(self._in_windows(rows.repartition("tag_a", "tag_b")))
+
+    def changed(self, batch_id: int) -> DataFrame:
+        rows = self.raw()
+        windows = self._in_windows(rows.where(F.col("batch") == batch_id)).select("window_start").distinct()
+        return self._summed(rows.where(F.col("batch") <= batch_id)).join(windows, "window_start", "left_semi")
+
+    def compact(self, target: str) -> "SlidingCounts":
+        return SlidingCounts(self.spark, super().compact(target).path, self.slide, self.steps)
+
+
 class CooccurrenceJob:
     """The live job: per one-second arrival window, count messages and pairs,
     rank pairs, publish the volume, pair-count and trending feeds (and, if
@@ -255,19 +284,19 @@ def cluster_lists(groups: DataFrame) -> DataFrame:
         "window_start", "position", "cluster_id", "tags", "cluster_size", "cluster_weight")
 
 
-def _count_by_event_time(records: DataFrame, out: str, window, available_now: bool) -> BatchCounts:
-    """Count the pairs of every message in the window or windows that ``window`` gives for its event time."""
-    store = BatchCounts(records.sparkSession, os.path.join(out, "counts"))
+def _count_by_event_time(records: DataFrame, store: BatchCounts, out: str, window, available_now: bool) -> None:
+    """Count the pairs of every message in the tumbling window that holds its event time."""
     decoded = decode_records(records).where("ok")
-    windowed = decoded.select(window(F.coalesce("ts", "timestamp")).alias("window_start"), "tags")
+    windowed = decoded.select(window_start(F.coalesce("ts", "timestamp"), window).alias("window_start"), "tags")
     pairs = windowed.select("window_start", F.inline(tag_pairs(tag_set(F.col("tags")))))
     _run(pairs.writeStream.foreachBatch(store.write_batch), available_now, os.path.join(out, "checkpoints", "counts"))
-    return store
 
 
 def event_time_pair_counts(records: DataFrame, out: str, window="1 second", available_now: bool = True) -> BatchCounts:
     """Pair counts per tumbling window of event time (message ts, else record time)."""
-    return _count_by_event_time(records, out, lambda time: window_start(time, window), available_now)
+    store = BatchCounts(records.sparkSession, os.path.join(out, "counts"))
+    _count_by_event_time(records, store, out, window, available_now)
+    return store
 
 
 class LateCorrections:
@@ -314,14 +343,14 @@ class LateCorrections:
 
 
 def sliding_pair_counts(records: DataFrame, out: str, length="1 minute", slide="10 seconds",
-                        available_now: bool = True) -> BatchCounts:
+                        available_now: bool = True) -> SlidingCounts:
     """Pair counts per sliding event-time window of ``length`` every ``slide``."""
     long, step = duration_seconds(length), duration_seconds(slide)
     if long % step:
         raise ValueError("the slide must divide the window length")
-    return _count_by_event_time(records, out, lambda time: F.explode(F.transform(
-        F.sequence(F.lit(0), F.lit(long // step - 1)),
-        lambda i: F.timestamp_micros(F.unix_micros(window_start(time, slide)) - i * step * 1_000_000))), available_now)
+    store = SlidingCounts(records.sparkSession, os.path.join(out, "counts"), step, long // step)
+    _count_by_event_time(records, store, out, slide, available_now)
+    return store
 
 
 def top_pairs(counts: DataFrame, k: int = 5) -> DataFrame:

@@ -57,6 +57,18 @@ def test_sliding_windows_match_brute_force(spark, scratch):
     assert got == sorted(want, key=repr)
 
 
+def test_sliding_counts_store_each_pair_once_for_all_its_windows(spark, scratch):
+    for i, second in enumerate((5, 25)):
+        time = T0 + dt.timedelta(seconds=second)
+        _land(spark, scratch + "/in", f"f{i}", [_record(i, time, ["a", "b"], time)])
+    store = jobs.sliding_pair_counts(_stream(spark, scratch + "/in"), scratch + "/job", "1 minute", "10 seconds")
+    assert store.raw().count() == 2
+    totals = rows(store.totals())
+    assert [r[3] for r in totals] == [1, 1, 2, 2, 2, 2, 1, 1]
+    assert rows(store.compact(scratch + "/merged").totals()) == totals
+    assert rows(store.changed(1)) == totals[2:]
+
+
 def test_late_records_follow_the_watermark(spark, scratch):
     # arrival order: a steady stream, then one record 5 minutes behind it
     data = [_record(i, T0 + dt.timedelta(seconds=i), ["a", "b"], T0 + dt.timedelta(seconds=i)) for i in range(400)]
