@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 from tagmesh.functions.tags import tag_pairs, tag_set
 from tagmesh.functions.timecols import duration_seconds, utc_day, window_start
 from tagmesh.operators.components import components_with_stats
-from tagmesh.operators.history import HistoryStore
+from tagmesh.operators.history import HistoryStore, scan_history
 from tagmesh.operators.pairs import explode_pairs
 from tagmesh.operators.ranking import pair_order, rank_pairs, rank_within, top_within
 from tagmesh.sources.archive import archive_messages, parse_lines
@@ -124,12 +124,14 @@ class BatchCounts:
     def changed(self, batch_id: int) -> DataFrame:
         """Totals, up to ``batch_id``, of the windows that this batch added to.
 
-        Opens only the days that hold such windows.
+        Opens only the days that hold such windows.  Rows are dealt by window, so
+        that sums and ranks within windows need no further shuffle.
         """
         days = [os.path.dirname(p) for p in existing_paths(self.spark, f"{self.path}/day=*/batch={batch_id}")]
         rows = self.raw(days)
         windows = rows.where(F.col("batch") == batch_id).select("window_start").distinct()
-        return self._summed(rows.where(F.col("batch") <= batch_id).join(windows, "window_start", "left_semi"))
+        added = rows.where(F.col("batch") <= batch_id).repartition("window_start")
+        return self._summed(added.join(windows, "window_start", "left_semi"))
 
     def _summed(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.KEY).agg(F.sum("n").alias("n"))
@@ -249,7 +251,8 @@ class CooccurrenceJob:
 
     def pair_ranks(self) -> DataFrame:
         """Current pair counts of every window, ranked."""
-        return rank_pairs(self.store.current().select("window_start", "tag_a", "tag_b", "n"))
+        written = self.store.raw().repartition("window_start")  # counts and ranks share this shuffle
+        return rank_pairs(scan_history(written).select("window_start", "tag_a", "tag_b", "n"))
 
     def history(self) -> DataFrame:
         return self.store.current()

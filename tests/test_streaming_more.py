@@ -138,3 +138,10 @@ def test_late_records_same_across_a_restart(spark, scratch):
             spark, base + "/job").late_records().collect()))
     wm = dt.datetime(2025, 3, 1, 0, 5, 39)
     assert results[0] == results[1] == [(997, wm), (999, wm)]
+
+
+def test_counts_and_ranks_of_the_live_job_share_one_shuffle(spark, scratch, capsys):
+    job = jobs.CooccurrenceJob(spark, scratch + "/job")
+    job.store.create_if_absent()
+    job.pair_ranks().explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
