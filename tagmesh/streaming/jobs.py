@@ -18,7 +18,6 @@ from pyspark.sql.window import Window
 
 from tagmesh.functions.tags import tag_pairs, tag_set
 from tagmesh.functions.timecols import duration_seconds, utc_day, window_start
-from tagmesh.operators.components import components_with_stats
 from tagmesh.operators.history import HistoryStore, scan_history
 from tagmesh.operators.pairs import explode_pairs
 from tagmesh.operators.ranking import pair_order, rank_pairs, rank_within, top_within
@@ -273,10 +272,24 @@ class CooccurrenceJob:
 
 
 def trending_clusters(top: DataFrame) -> DataFrame:
-    """Connected groups of each window's trending edges."""
-    comps = components_with_stats(top.select("window_start", "tag_a", "tag_b", "n"), group=["window_start"])
-    return comps.select("window_start", "tag", F.col("component").alias("cluster_id"),
-                        F.col("size").alias("cluster_size"), F.col("weight").alias("cluster_weight"))
+    """Connected groups of each window's trending edges.
+
+    The few edges of a window come together in one row and are joined into
+    groups there, so the number of jobs and shuffles does not depend on them.
+    """
+    def add_edge(groups, edge):
+        ends = F.array(edge["tag_a"], edge["tag_b"])
+        touched = F.filter(groups, lambda g: F.arrays_overlap(g["tags"], ends))
+        tags = F.array_distinct(F.concat(F.flatten(F.transform(touched, lambda g: g["tags"])), ends))
+        weight = F.aggregate(touched, edge["n"], lambda total, g: total + g["weight"])
+        return F.concat(F.filter(groups, lambda g: ~F.arrays_overlap(g["tags"], ends)),
+                        F.array(F.struct(tags.alias("tags"), weight.alias("weight"))))
+
+    none = F.array().cast("array<struct<tags:array<string>,weight:bigint>>")
+    edges = top.groupBy("window_start").agg(F.collect_list(F.struct("tag_a", "tag_b", "n")).alias("edges"))
+    groups = edges.select("window_start", F.inline(F.aggregate("edges", none, add_edge)))
+    return groups.select("window_start", F.explode("tags").alias("tag"), F.array_min("tags").alias("cluster_id"),
+                         F.size("tags").cast("bigint").alias("cluster_size"), F.col("weight").alias("cluster_weight"))
 
 
 def cluster_lists(groups: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tagmesh.operators.pairs import pair_counts
 from tagmesh.operators.ranking import rank_pairs
 from tagmesh.sources.records import RECORD_DDL, decode_records
+from tagmesh.sources.tables import mark
 from tagmesh.streaming import jobs
 from tests.conftest import rows
 
@@ -142,3 +143,13 @@ def test_compacted_counts_keep_their_totals(spark, scratch):
     again = spark.createDataFrame([(T0 + dt.timedelta(hours=30), "a", "b")] * 2, ddl)
     compacted.write_batch(again, 2)  # a replay of the newest batch
     assert rows(compacted.totals()) == rows(store.totals())
+
+
+def test_clusters_of_a_batch_need_no_stored_steps(spark):
+    edges = spark.createDataFrame([
+        (T0, "a", "b", 5), (T0, "c", "d", 4), (T0, "x", "y", 3), (T0, "b", "c", 2), (T0 + dt.timedelta(seconds=1), "a", "x", 1),
+    ], "window_start timestamp, tag_a string, tag_b string, n bigint")
+    stored = mark()
+    found = {(r.tag, r.cluster_id, r.cluster_size, r.cluster_weight) for r in jobs.trending_clusters(edges).collect()}
+    assert found == {(tag, "a", 4, 11) for tag in "abcd"} | {(tag, "x", 2, 3) for tag in "xy"} | {(tag, "a", 2, 1) for tag in "ax"}
+    assert mark() == stored
