@@ -27,7 +27,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     """
     text = F.col("value").cast("string")
     h = get(F.col("__v"), "$.hashtags")
-    is_list, tags = string_list(F.col("__h"))
+    is_list = F.coalesce(F.size(F.array_compact("__tags")) == F.size("__tags"), F.lit(False))
     staged = with_single_object(
         records.withColumn("__text", F.when(F.col("value").isNotNull() & F.is_valid_utf8(text), text)),
         F.col("__text"),
@@ -39,7 +39,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         .when(F.col("__h").isNull() | F.is_variant_null(F.col("__h")), "no_hashtags")
         .when(~is_list, "bad_hashtags")
     )
-    staged = staged.withColumn("reason", reason)
+    staged = string_list(staged, F.col("__h"), "__tags").withColumn("reason", reason)
     ok = F.col("reason").isNull()
     return staged.select(
         *[c for c in records.columns],
@@ -47,7 +47,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         ok.alias("ok"),
         F.when(ok, get_integer(F.col("__v"), "$.post_id")).alias("post_id"),
         F.when(ok, iso_timestamp(get(F.col("__v"), "$.ts", "string"))).alias("ts"),
-        F.when(ok, tags).alias("tags"),
+        F.when(ok, F.col("__tags")).alias("tags"),
     )
 
 

@@ -74,8 +74,10 @@ def _await(*queries: StreamingQuery) -> None:
 def _window_pairs(messages: DataFrame, window, time_col: str) -> DataFrame:
     """Pairs per message plus one null-pair marker row that counts the message."""
     marker = F.array(F.struct(F.lit(None).cast("string").alias("tag_a"), F.lit(None).cast("string").alias("tag_b")))
-    rows = F.concat(marker, tag_pairs(tag_set(F.coalesce(F.col("tags"), F.array().cast("array<string>")))))
-    return messages.select(window_start(F.col(time_col), window).alias("window_start"), F.inline(rows))
+    # As in explode_pairs: referenced by name, the tag set is not made anew for every tag.
+    sets = messages.select(window_start(F.col(time_col), window).alias("window_start"),
+                           tag_set(F.coalesce(F.col("tags"), F.array().cast("array<string>"))).alias("__set"))
+    return sets.select("window_start", F.inline(F.concat(marker, tag_pairs(F.col("__set")))))
 
 
 def quarantine_records(decoded: DataFrame, folder: str, checkpoint: str, available_now: bool = True,
@@ -304,7 +306,7 @@ def _count_by_event_time(records: DataFrame, store: BatchCounts, out: str, windo
     """Count the pairs of every message in the tumbling window that holds its event time."""
     decoded = decode_records(records).where("ok")
     windowed = decoded.select(window_start(F.coalesce("ts", "timestamp"), window).alias("window_start"), "tags")
-    pairs = windowed.select("window_start", F.inline(tag_pairs(tag_set(F.col("tags")))))
+    pairs = explode_pairs(windowed, keep=("window_start",))
     _run(pairs.writeStream.foreachBatch(store.write_batch), available_now, os.path.join(out, "checkpoints", "counts"))
 
 

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from tagmesh.sources import archive
-from tagmesh.sources.records import RECORD_DDL
+from tagmesh.sources.records import RECORD_DDL, decode_records
 from tagmesh.streaming import jobs
 from tests.conftest import rows
 
@@ -145,3 +145,10 @@ def test_counts_and_ranks_of_the_live_job_share_one_shuffle(spark, scratch, caps
     job.store.create_if_absent()
     job.pair_ranks().explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_a_message_is_decoded_and_sorted_once_for_all_its_pairs(spark, capsys):
+    messages = decode_records(spark.createDataFrame([], RECORD_DDL)).where("ok").select("timestamp", "tags")
+    jobs._window_pairs(messages, "1 second", "timestamp").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("schemaOfVariant") == plan.count("sort_array") == 1
