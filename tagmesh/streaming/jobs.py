@@ -230,10 +230,14 @@ class CooccurrenceJob:
             publish(records, self.sink, batch_id)
             if self.clusters:
                 top = ranked.where(F.col("is_pair") & (F.col("rank") <= self.k) & (F.col("n") >= self.min_count))
-                groups = trending_clusters(top)
-                records = [rows.select("window_start", F.lit(topic).alias("topic"), F.to_json(F.struct("*")).alias("value"))
-                           for topic, rows in ((self.CLUSTERS_TOPIC, groups), (self.CLUSTER_LIST_TOPIC, cluster_lists(groups)))]
-                publish(records[0].unionByName(records[1]), self.sink, batch_id)
+                lists = cluster_lists(trending_clusters(top))
+                # Each cluster once without a tag, for the list, and once per tag.
+                rows = lists.withColumn("tag", F.explode(F.concat(F.array(F.lit(None).cast("string")), "tags")))
+                of_tag = F.struct("window_start", "tag", "cluster_id", "cluster_size", "cluster_weight")
+                is_list = F.col("tag").isNull()
+                publish(rows.select("window_start", F.when(is_list, self.CLUSTER_LIST_TOPIC).otherwise(self.CLUSTERS_TOPIC).alias("topic"),
+                                    F.when(is_list, F.to_json(F.struct(*lists.columns))).otherwise(F.to_json(of_tag)).alias("value")),
+                        self.sink, batch_id)
         finally:
             ranked.unpersist()
 

@@ -152,3 +152,18 @@ def test_a_message_is_decoded_and_sorted_once_for_all_its_pairs(spark, capsys):
     jobs._window_pairs(messages, "1 second", "timestamp").explain()
     plan = capsys.readouterr().out
     assert plan.count("schemaOfVariant") == plan.count("sort_array") == 1
+
+
+def test_both_cluster_feeds_come_from_one_grouping(spark, scratch, capsys, monkeypatch):
+    plans = []
+
+    def explained(records, sink, batch_id):
+        records.explain()
+        plans.append(capsys.readouterr().out)
+
+    monkeypatch.setattr(jobs, "publish", explained)
+    job = jobs.CooccurrenceJob(spark, scratch + "/job", clusters=True)
+    job.store.create_if_absent()
+    job._handle_batch(spark.createDataFrame([(T0, ["a", "b"])], "timestamp timestamp, tags array<string>"), 0)
+    jobs.trending_clusters(spark.createDataFrame([], "window_start timestamp, tag_a string, tag_b string, n bigint")).explain()
+    assert plans[-1].count("arrays_overlap") == capsys.readouterr().out.count("arrays_overlap") > 0
