@@ -72,6 +72,8 @@ class WordTokenizer:
 @lru_cache(maxsize=2)
 def _tokenizer(path: str) -> WordTokenizer:
     """One tokenizer per Python worker, which outlives the task."""
+    # Every core has a task of its own, so further threads only cost time.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(path)
 
 

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tagmesh.llm.packing import balance, pack, pack_documents
+from tagmesh.llm.packing import _tokenizer, balance, pack, pack_documents
 
 
 @pytest.fixture(scope="module")
@@ -47,3 +47,11 @@ def test_pieces_give_back_every_document(spark, vocabulary):
     for _, rows in pieces.sort_values("offset").groupby("sequence_id"):
         assert rows.offset.tolist() == [0, *rows.length.cumsum()[:-1]] and rows.length.sum() <= 2048
     assert pack_documents(docs.limit(0), vocabulary).count() == 0
+
+
+def test_a_task_starts_no_threads_of_its_own(vocabulary, monkeypatch):
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "")  # so that the setting is restored after the test
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM")
+    _tokenizer.cache_clear()
+    _tokenizer(vocabulary)
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"
