@@ -1,10 +1,8 @@
 """Align the tokens that two public tokenizers make of the same texts.
 
 Both tokenizers cut a text's bytes, so their tokens line up wherever a token
-of each ends at the same byte.  Most tokens that begin with a space begin a
-word for both tokenizers, and there the documents are split into small windows
-of token ids.  A window's alignment depends on its ids alone, so it is worked
-out once per task and looked up from then on.
+of each ends at the same byte.  A text's tokens are compared by whole columns
+of such ends, and nothing is kept from one text to the next.
 
 Two tokens that end together hold the same bytes up to the shorter one's
 length.  So one is the end of the other, and the number of different linked
@@ -36,8 +34,6 @@ from tagmesh.sources.tables import materialize, read_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: White space this long exhausts the fast encoder's pattern engine; such texts go to the slower one.
 LONG_SPACE = re.compile(r"\s{10000}")
-#: Window alignments kept per task before the store of them starts anew.
-MAX_WINDOWS = 1 << 18
 
 
 class ByteTokenizer:
@@ -79,62 +75,41 @@ class PieceTokenizer:
 
 
 class Aligner:
-    """Aligns the tokens of one text after another, remembering the windows it has seen."""
+    """Aligns the tokens of one text after another."""
 
     def __init__(self, byte_path: str, piece_path: str):
         self.sides = (ByteTokenizer(byte_path), PieceTokenizer(piece_path))
-        if max(len(side.tokens) for side in self.sides) > 1 << 16:
+        most = max(len(side.tokens) for side in self.sides)
+        if most > 1 << 16:
             raise ValueError("a vocabulary has more than 65,536 tokens")
-        self._sizes = [[*map(len, side.tokens)] for side in self.sides]
-        self._lengths = [*map(np.array, self._sizes)]
-        self._spaced = [np.array([t.startswith(b" ") for t in side.tokens]) for side in self.sides]
-        self._windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
-
-    def _window(self, a: bytes, b: bytes) -> tuple[str, bytes]:
-        """Groups of a window as text, and its linked tokens as 32-bit numbers ``a << 16 | b``."""
-        a, b = memoryview(a).cast("I").tolist(), memoryview(b).cast("I").tolist()
-        if len(a) == 1 or len(b) == 1:
-            return f"{','.join(map(str, a))}|{','.join(map(str, b))}", array("I", [a[-1] << 16 | b[-1]]).tobytes()
-        (size_a, size_b), groups, links = self._sizes, [], array("I")
-        ahead = i = j = from_a = from_b = 0  # by how many bytes the first side is ahead
-        for token in a:
-            ahead, i = ahead + size_a[token], i + 1
-            while ahead > 0:
-                ahead, j = ahead - size_b[b[j]], j + 1
-            if not ahead:
-                groups.append(f"{token}|{b[from_b]}" if i - from_a == j - from_b == 1 else
-                              f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
-                links.append(token << 16 | b[j - 1])
-                from_a, from_b = i, j
-        return ";".join(groups), links.tobytes()
+        self._lengths = [np.array([*map(len, side.tokens)]) for side in self.sides]
+        # What stands in the groups for an id, by what follows it: an id of its side, the other side, the next group.
+        self._shown = np.array([f"{i}{mark}" for i in range(most) for mark in ",|;"], "S6")
 
     def align(self, text: bytes) -> tuple[int, int, str, np.ndarray]:
         """Tokens on either side, groups as text and linked tokens; nothing if a side changes the text."""
         if not text:
             return 0, 0, "", np.zeros(0, np.int32)
         string, whole = text.decode(), b" " + text
-        a, b = self.sides[0].encode(" " + string), self.sides[1].encode(string)
-        if any(b"".join(map(side.tokens.__getitem__, ids)) != whole for side, ids in zip(self.sides, (a, b))):
+        found = self.sides[0].encode(" " + string), self.sides[1].encode(string)
+        if any(b"".join(map(side.tokens.__getitem__, ids)) != whole for side, ids in zip(self.sides, found)):
             return 0, 0, "", np.zeros(0, np.int32)
-        starts, packed = [], []
-        for ids, lengths, spaced in zip((a, b), self._lengths, self._spaced):
-            ids = np.array(ids, np.uint32)
-            sizes = lengths[ids]
-            at = np.flatnonzero(spaced[ids])
-            starts.append(((np.cumsum(sizes) - sizes)[at], at))
-            packed.append(ids.tobytes())
-        _, in_a, in_b = np.intersect1d(starts[0][0], starts[1][0], assume_unique=True, return_indices=True)
-        # A window's key is its ids on either side, four bytes each.
-        cuts = [[*(4 * at[found]).tolist(), len(ids)] for (_, at), found, ids in zip(starts, (in_a, in_b), packed)]
-        keys = [*zip(*(map(ids.__getitem__, map(slice, cut, cut[1:])) for ids, cut in zip(packed, cuts)))]
-        found = [*map(self._windows.get, keys)]
-        for i, window in enumerate(found):
-            if window is None:
-                found[i] = self._windows[keys[i]] = self._window(*keys[i])
-        if len(self._windows) > MAX_WINDOWS:
-            self._windows.clear()
-        groups, links = zip(*found)
-        return len(a), len(b), ";".join(groups), np.frombuffer(b"".join(links), np.int32)
+        a, b = (np.array(array("q", ids)) for ids in found)
+        ends_a, ends_b = (np.cumsum(lengths[ids]) for lengths, ids in zip(self._lengths, (a, b)))
+        ended = np.zeros(len(whole) + 1, np.int64)  # tokens of the second side up to the one that ends at a byte
+        ended[ends_b] = np.arange(1, len(b) + 1)
+        upto_b = ended[ends_a]
+        last_a = np.flatnonzero(upto_b)
+        upto_b = upto_b[last_a]
+        last_b = upto_b - 1
+        links = (a[last_a] << 16 | b[last_b]).astype(np.uint32).view(np.int32)
+        a, b = 3 * a, 3 * b
+        a[last_a] += 1
+        b[last_b] += 2
+        # A group's tokens of the first side stand before those of the second.
+        before = np.repeat(np.append(0, upto_b[:-1]), np.diff(last_a, prepend=-1))
+        groups = self._shown[np.insert(b, before, a)].tobytes().translate(None, b"\0")
+        return len(a), len(b), groups[:-1].decode(), links
 
 
 @lru_cache(maxsize=2)
@@ -177,7 +152,6 @@ def link_support(aligned: DataFrame) -> DataFrame:
     added = "n_links bigint, n_best bigint, count_sum bigint"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _aligner.cache_clear()  # a reused worker may still hold the windows of the alignment
         pairs, times, best = known.value
         for batch in (whole.slice(start, 256) for whole in batches for start in range(0, len(whole), 256)):
             links = batch.column(len(kept))

@@ -1,11 +1,12 @@
 import os
+import tracemalloc
 from collections import Counter
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tagmesh.llm.alignment import ByteTokenizer, align_tokens, link_support
+from tagmesh.llm.alignment import Aligner, ByteTokenizer, align_tokens, link_support
 
 TEXTS = ["Hello wörld,  it's\n\tfine.", "日本語 テキスト 🙂!", "<|endoftext|> <s> x", "a", " ", "", None, "Hello wörld,  it's\n\tfine.",
          "word " * 3000, "x" + " " * 20000 + "y", "\x00\x1c odd \x85 bytes"]
@@ -64,3 +65,15 @@ def test_no_documents_and_no_tokens(spark, paths):
     for rows in ([], [(1, None), (1, "")]):
         docs = spark.createDataFrame(rows, "doc_id bigint, text string")
         assert [r.n_links for r in link_support(align_tokens(docs, *paths)).collect()] == [0] * len(rows)
+
+
+def test_memory_does_not_grow_with_the_texts_seen(paths):
+    aligner = Aligner(*paths)
+    aligner.align(b"first text")
+    tracemalloc.start()
+    try:
+        for i in range(100):  # 20,000 different words
+            aligner.align(" ".join(f"w{n}x" for n in range(200 * i, 200 * i + 200)).encode())
+        assert tracemalloc.get_traced_memory()[0] < 1 << 20
+    finally:
+        tracemalloc.stop()
